@@ -24,10 +24,13 @@ def change_from_previous(
     row per year, for example).
     """
     w = Window.partitionBy(*partition_by).orderBy(order)
-    prev = F.lag(value).over(w)
+    with_prev = df.withColumn("_prev", F.lag(value).over(w))
+    prev = F.col("_prev")
     change = F.col(value) - prev
-    return df.withColumn("change", change).withColumn(
-        "pct_change", F.when(prev != 0, change / prev)
+    return (
+        with_prev.withColumn("change", change)
+        .withColumn("pct_change", F.when(prev != 0, change / prev))
+        .drop("_prev")
     )
 
 

@@ -76,7 +76,7 @@ def _distributed_ids(
     )
     path = scratch_path(spark, "ordered-ids")
     tagged.write.parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(tagged.schema).parquet(path)
 
     part = F.shiftright(F.col(_POS), _LOCAL_BITS)
     local = F.col(_POS).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))

@@ -36,7 +36,7 @@ from sheaf.plans.refresh import (
 from sheaf.plans.fact import append_to_fact
 from sheaf.plans.staging import stage_chemical, stage_flags, stage_temperature
 from sheaf.schema import ALL_TABLES, SPECS
-from sheaf.session import scratch_path
+from sheaf.session import materialize, scratch_path, spread
 from sheaf.sources import read_raw
 from sheaf.sources.csv_files import read_csv_files, write_csv
 from sheaf.sources.csv_lines import (
@@ -61,7 +61,7 @@ from sheaf.tables.warehouse import Warehouse
 
 def raw_inputs(spark: SparkSession, source_dir: str) -> RawInputs:
     return RawInputs(
-        temperature_lines=read_raw(spark, source_dir, "temperature_csv"),
+        temperature_lines=_lines(spark, source_dir, "temperature_csv"),
         flag_lines=read_raw(spark, source_dir, "flag_csv"),
         crop_rows=read_raw(spark, source_dir, "crop_observations"),
         series_lines=read_raw(spark, source_dir, "series_lines"),
@@ -72,8 +72,12 @@ def _crop(spark, source_dir) -> DataFrame:
     return read_raw(spark, source_dir, "crop_observations")
 
 
+def _lines(spark, source_dir, name) -> DataFrame:
+    return spread(read_raw(spark, source_dir, name))
+
+
 def _staged_temperature(spark, source_dir) -> DataFrame:
-    return stage_temperature(read_raw(spark, source_dir, "temperature_csv"))
+    return stage_temperature(_lines(spark, source_dir, "temperature_csv"))
 
 
 def _staged_flags(spark, source_dir) -> DataFrame:
@@ -85,11 +89,14 @@ def _staged_chemical(spark, source_dir) -> DataFrame:
 
 
 def _temperature(spark, source_dir) -> DataFrame:
-    return temperature_dim(_staged_temperature(spark, source_dir))
+    """The temperature dimension, built from the stored staging rows and stored once."""
+    staged = materialize(_staged_temperature(spark, source_dir), "stage-temperature")
+    return materialize(temperature_dim(staged), "temperature")
 
 
 def _chem_index(spark, source_dir) -> DataFrame:
-    return chem_index_dim(_staged_chemical(spark, source_dir))
+    """The chemical index dimension, stored once so lookups and checks reuse it."""
+    return materialize(chem_index_dim(_staged_chemical(spark, source_dir)), "chem-index")
 
 
 def _item(spark, source_dir) -> DataFrame:
@@ -166,20 +173,20 @@ def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def csv_skip_header_lines(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
     """Temperature lines parsed after skipping the first ``n`` lines of every file."""
-    return load_lines(read_raw(spark, source_dir, "temperature_csv"), TEMPERATURE_FIELDS, skip_lines=n)
+    return load_lines(_lines(spark, source_dir, "temperature_csv"), TEMPERATURE_FIELDS, skip_lines=n)
 
 
 def replace_invalid_utf8(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines that are not valid UTF-8, with their repaired text and bad-byte counts."""
     return invalid_utf8_lines(
-        read_raw(spark, source_dir, "temperature_csv"), "temperature_csv"
+        _lines(spark, source_dir, "temperature_csv"), "temperature_csv"
     ).unionByName(invalid_utf8_lines(read_raw(spark, source_dir, "flag_csv"), "flag_csv"))
 
 
 def validate_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Malformed temperature and flag lines, stored in a quarantine table, with the reason."""
     bad = quarantine_lines(
-        read_raw(spark, source_dir, "temperature_csv"), TEMPERATURE_FIELDS, "temperature_csv"
+        _lines(spark, source_dir, "temperature_csv"), TEMPERATURE_FIELDS, "temperature_csv"
     ).unionByName(quarantine_lines(read_raw(spark, source_dir, "flag_csv"), FLAG_FIELDS, "flag_csv"))
     return _store(spark, "quarantine_csv_lines", bad)
 
@@ -210,11 +217,13 @@ def csv_sink_chem_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_temperature_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark, "temperature", _temperature(spark, source_dir), ("year",))
+    dim = temperature_dim(_staged_temperature(spark, source_dir))
+    return _store(spark, "temperature", dim, ("year",))
 
 
 def build_chem_index_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark, "agri_chem_prod_index", _chem_index(spark, source_dir), ("year",))
+    dim = chem_index_dim(_staged_chemical(spark, source_dir))
+    return _store(spark, "agri_chem_prod_index", dim, ("year",))
 
 
 def build_item_dim(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -27,3 +27,27 @@ def work_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the work root."""
     return f"{work_root(spark)}/sheaf/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the work root and return the stored copy.
+
+    Cuts the lineage: later jobs (a size check, a broadcast, a retried task
+    after a lost executor) read the stored rows instead of recomputing them.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    # The schema is known, so the read needs no footer scan to discover it.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
+
+    For CPU-heavy per-row work (parsing text) on inputs stored as a few large
+    row groups; inputs that already split into enough tasks pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -101,8 +101,9 @@ def load_lines(
 ) -> DataFrame:
     """Strict load: the typed rows, or a failed job at the first malformed line.
 
-    The check sits in a filter, so no projection can prune it away; any
-    write or aggregate of the result parses and checks every line.
+    Every output column carries the check (evaluated once per row), so any
+    write or read of a column parses and checks every line.  A filter would
+    be pushed below the parse by the optimizer and parse each line twice.
     """
     parsed = parse_lines(lines, fields, skip_lines, raw_col, sep)
     message = F.concat(
@@ -114,10 +115,10 @@ def load_lines(
         F.col("reason"),
         F.lit(")"),
     )
-    checked = parsed.where(
-        F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
+    bad = F.col("reason").isNotNull()
+    return parsed.select(
+        *[F.when(bad, F.raise_error(message)).otherwise(F.col(f.name)).alias(f.name) for f in fields]
     )
-    return checked.select(*[f.name for f in fields])
 
 
 def quarantine_lines(

@@ -23,6 +23,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _MANIFESTS = "_published"
 
@@ -37,6 +38,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, str] = {}
 
     # -- file system -----------------------------------------------------
     def _fs(self):
@@ -97,33 +99,51 @@ class Warehouse:
         path = self.run_path(run_id, table)
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(path)
+        self._schemas[path] = df.schema.json()
         return path
 
+    def _read_path(self, path: str, schema_json: str | None = None) -> DataFrame:
+        schema_json = schema_json or self._schemas.get(path)
+        reader = self.spark.read
+        if schema_json:
+            reader = reader.schema(StructType.fromJson(json.loads(schema_json)))
+        return reader.parquet(path)
+
     def read_run(self, run_id: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.run_path(run_id, table))
+        return self._read_path(self.run_path(run_id, table))
 
     # -- publishing --------------------------------------------------------
-    def published(self) -> dict[str, str]:
-        """Table -> folder of the newest manifest (empty before the first publish)."""
+    def _manifest(self) -> dict:
         seqs = self._list_manifests()
         if not seqs:
-            return {}
-        text = self._read_text(f"{self.root}/{_MANIFESTS}/{seqs[-1]:012d}.json")
-        return dict(json.loads(text)["tables"])
+            return {"tables": {}, "schemas": {}}
+        return json.loads(self._read_text(f"{self.root}/{_MANIFESTS}/{seqs[-1]:012d}.json"))
+
+    def published(self) -> dict[str, str]:
+        """Table -> folder of the newest manifest (empty before the first publish)."""
+        return dict(self._manifest()["tables"])
 
     def publish(self, tables: Mapping[str, str], run_id: str | None = None) -> int:
         """Make ``tables`` (name -> folder) current together; returns the manifest number."""
-        current = self.published()
+        manifest = self._manifest()
+        current, schemas = dict(manifest["tables"]), dict(manifest.get("schemas", {}))
         current.update(tables)
+        for name, path in tables.items():
+            if path in self._schemas:
+                schemas[name] = self._schemas[path]
+            else:
+                schemas.pop(name, None)
         seqs = self._list_manifests()
         seq = (seqs[-1] + 1) if seqs else 1
-        body = json.dumps({"seq": seq, "run_id": run_id, "tables": current}, sort_keys=True)
+        body = json.dumps(
+            {"seq": seq, "run_id": run_id, "tables": current, "schemas": schemas}, sort_keys=True
+        )
         self._create_text(f"{self.root}/{_MANIFESTS}/{seq:012d}.json", body)
         return seq
 
     def read(self, table: str) -> DataFrame:
         """The published contents of ``table``."""
-        tables = self.published()
-        if table not in tables:
+        manifest = self._manifest()
+        if table not in manifest["tables"]:
             raise KeyError(f"{table} has not been published under {self.root}")
-        return self.spark.read.parquet(tables[table])
+        return self._read_path(manifest["tables"][table], manifest.get("schemas", {}).get(table))
