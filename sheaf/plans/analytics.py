@@ -8,7 +8,7 @@ per item and year), which is small, before any join or window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheaf.functions.stats import ols_two_regressors, pair_count, pearson, slope_and_level
@@ -245,3 +245,69 @@ def area_temperature_correlation(
         pearson("total", "temperature").alias("corr_temperature"),
         pair_count("total", "temperature").cast("bigint").alias("n_years"),
     )
+
+
+AREA_HARVESTED, YIELD = 31, 41
+# Yield units and the factor that turns tonnes per hectare into them.
+YIELD_UNITS = {"hg/ha": 10000.0, "kg/ha": 1000.0, "t/ha": 1.0}
+
+
+def yield_consistency(crop: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Observations whose reported yield disagrees with production over area harvested.
+
+    Per ``(area_code, item_code, year)`` of the distinct rows, each of the three
+    elements must have exactly one distinct non-NULL value (repeats that agree
+    are fine; disagreeing revisions make the observation ambiguous and it is
+    skipped).  The implied yield is production (tonnes) divided by area (ha),
+    in the reported yield's unit.  Rows are returned when the relative
+    difference exceeds ``tolerance``.  One aggregation, no join.
+    """
+    rows = crop.where(F.col("element_code").isin(AREA_HARVESTED, YIELD, PRODUCTION)).distinct()
+
+    def one(code: int, col: str = "value"):
+        picked = F.when(F.col("element_code") == code, F.col(col))
+        return F.count_distinct(picked), F.min(picked)
+
+    aggs = []
+    for code, name in ((AREA_HARVESTED, "area"), (YIELD, "yield"), (PRODUCTION, "production")):
+        n, v = one(code)
+        aggs += [n.alias(f"_n_{name}"), v.alias(name)]
+    n_unit, unit = one(YIELD, "unit")
+    per_obs = rows.groupBy("area_code", "item_code", "year").agg(
+        *aggs, n_unit.alias("_n_unit"), unit.alias("yield_unit")
+    )
+    factor = F.coalesce(
+        *[F.when(F.col("yield_unit") == u, F.lit(f)) for u, f in YIELD_UNITS.items()]
+    )
+    implied = F.col("production") / F.col("area") * factor
+    complete = per_obs.where(
+        (F.col("_n_area") == 1) & (F.col("_n_yield") == 1) & (F.col("_n_production") == 1)
+        & (F.col("_n_unit") == 1) & (F.col("area") > 0) & factor.isNotNull()
+    )
+    checked = complete.select(
+        "area_code", "item_code", "year",
+        F.col("area").alias("area_harvested"), "production", "yield_unit",
+        F.col("yield").alias("reported_yield"), implied.alias("implied_yield"),
+    ).withColumn(
+        "rel_diff",
+        F.when(F.col("implied_yield") != 0,
+               F.abs(F.col("reported_yield") - F.col("implied_yield")) / F.col("implied_yield")),
+    )
+    return checked.where(F.col("rel_diff") > tolerance)
+
+
+def flag_mix_by_year(fact: DataFrame, flag: DataFrame) -> DataFrame:
+    """Per fact year and provenance flag: rows and their share of the year's rows.
+
+    A NULL flag is an official figure.  The flag description is attached from
+    the (replicated) flag dimension, one description per code.
+    """
+    per_flag = fact.groupBy("year", "flag_code").agg(F.count(F.lit(1)).alias("n_rows"))
+    with_share = per_flag.withColumn(
+        "share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("year"))
+    )
+    names = flag.where(F.col("flag_code").isNotNull()).groupBy("flag_code").agg(
+        F.min("flag_description").alias("flag_description")
+    )
+    out = lookup_join(with_share, names, "flag_code")
+    return out.select("year", "flag_code", "flag_description", "n_rows", "share")

@@ -447,6 +447,16 @@ def area_temperature_correlation(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
+def yield_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observations whose reported yield disagrees with production over area harvested."""
+    return analytics.yield_consistency(_crop(spark, source_dir))
+
+
+def flag_mix_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fact year, the share of rows under each provenance flag."""
+    return analytics.flag_mix_by_year(_fact(spark, source_dir), _staged_flags(spark, source_dir))
+
+
 def temperature_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.temperature_by_country_year(_staged_temperature(spark, source_dir))
 

@@ -606,6 +606,50 @@ FROM flag_csv
 WHERE length(regexp_replace(hex(raw), '({_UTF8_HEX})|([0-9A-F]{{2}})', '\\2', 'g')) > 0
 """
 
+YIELD_CONSISTENCY_CHECK = """
+WITH rows AS (
+  SELECT DISTINCT * FROM crop_observations WHERE element_code IN (31, 41, 51)
+),
+obs AS (
+  SELECT area_code, item_code, year,
+         count(DISTINCT CASE WHEN element_code = 31 THEN value END) AS n_area,
+         min(CASE WHEN element_code = 31 THEN value END) AS area,
+         count(DISTINCT CASE WHEN element_code = 41 THEN value END) AS n_yield,
+         min(CASE WHEN element_code = 41 THEN value END) AS yld,
+         count(DISTINCT CASE WHEN element_code = 51 THEN value END) AS n_prod,
+         min(CASE WHEN element_code = 51 THEN value END) AS production,
+         count(DISTINCT CASE WHEN element_code = 41 THEN unit END) AS n_unit,
+         min(CASE WHEN element_code = 41 THEN unit END) AS yield_unit
+  FROM rows GROUP BY area_code, item_code, year
+),
+checked AS (
+  SELECT area_code, item_code, year, area AS area_harvested, production, yield_unit,
+         yld AS reported_yield,
+         production / area * CASE yield_unit WHEN 'hg/ha' THEN 10000.0 WHEN 'kg/ha' THEN 1000.0
+                                             WHEN 't/ha' THEN 1.0 END AS implied_yield
+  FROM obs
+  WHERE n_area = 1 AND n_yield = 1 AND n_prod = 1 AND n_unit = 1 AND area > 0
+    AND yield_unit IN ('hg/ha', 'kg/ha', 't/ha')
+)
+SELECT *, CASE WHEN implied_yield <> 0 THEN abs(reported_yield - implied_yield) / implied_yield END
+       AS rel_diff
+FROM checked
+WHERE CASE WHEN implied_yield <> 0 THEN abs(reported_yield - implied_yield) / implied_yield END > 0.01
+"""
+
+FLAG_MIX_BY_YEAR = _with(
+    *_CHAIN,
+    STAGE_FLAG_CTE,
+    """
+per_flag AS (SELECT year, flag_code, count(*) AS n_rows FROM crop_production GROUP BY year, flag_code),
+names AS (SELECT flag_code, min(flag_description) AS flag_description FROM stage_flag
+          WHERE flag_code IS NOT NULL GROUP BY flag_code)""",
+    select="""
+SELECT p.year, p.flag_code, n.flag_description, p.n_rows,
+       p.n_rows / sum(p.n_rows) OVER (PARTITION BY p.year) AS share
+FROM per_flag p LEFT JOIN names n ON n.flag_code = p.flag_code""",
+)
+
 CSV_SKIP_HEADER_LINES = STAGE_TEMPERATURE.replace("WHERE line_no > 1", "WHERE line_no > 3")
 
 # Query name -> reference SQL.
@@ -656,4 +700,6 @@ QUERIES = {
     "parse_auto_timestamps": PARSE_AUTO_TIMESTAMPS,
     "replace_invalid_utf8": REPLACE_INVALID_UTF8,
     "csv_skip_header_lines": CSV_SKIP_HEADER_LINES,
+    "yield_consistency_check": YIELD_CONSISTENCY_CHECK,
+    "flag_mix_by_year": FLAG_MIX_BY_YEAR,
 }

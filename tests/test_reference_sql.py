@@ -54,6 +54,8 @@ JOBS = {
     "parse_auto_timestamps": jobs.parse_auto_timestamps,
     "replace_invalid_utf8": jobs.replace_invalid_utf8,
     "csv_skip_header_lines": jobs.csv_skip_header_lines,
+    "yield_consistency_check": jobs.yield_consistency_check,
+    "flag_mix_by_year": jobs.flag_mix_by_year,
 }
 
 
