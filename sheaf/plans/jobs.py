@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheaf.operators.joins import replicate
 from sheaf.operators.keys import with_ordered_ids
 from sheaf.operators.profile import null_profile, repeated_keys, text_variants
 from sheaf.operators.quality import union_reports
@@ -490,7 +491,7 @@ def list_orphan_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     defined = _staged_flags(spark, source_dir).select("flag_code").where(
         F.col("flag_code").isNotNull()
     ).distinct()
-    return used.join(F.broadcast(defined), "flag_code", "left_anti")
+    return used.join(replicate(defined), "flag_code", "left_anti")
 
 
 def duplicate_observation_report(spark: SparkSession, source_dir: str) -> DataFrame:

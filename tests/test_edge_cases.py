@@ -2,8 +2,9 @@
 
 import os
 
+import datetime
+
 import pytest
-from pyspark.sql import functions as F
 
 from sheaf.functions.text import invalid_utf8_bytes, utf8_text
 from sheaf.operators.quality import QualityGateError, foreign_keys, gate, not_null, row_count, unique_key
@@ -11,7 +12,7 @@ from sheaf.plans import analytics
 from sheaf.plans.dimensions import item_dim
 from sheaf.plans.fact import append_to_fact, crop_fact
 from sheaf.plans.staging import stage_chemical, stage_flags, stage_temperature
-from sheaf.schema import CROP_OBSERVATIONS, RAW_JSON_LINES, STAGE_CROP_PRODUCTION
+from sheaf.schema import CROP_OBSERVATIONS, RAW_JSON_LINES, STAGE_CROP_PRODUCTION, struct
 from sheaf.sources.csv_files import read_csv_files
 from sheaf.sources.csv_lines import TEMPERATURE_FIELDS, quarantine_lines
 from sheaf.tables.warehouse import Warehouse
@@ -28,19 +29,14 @@ def test_latin1_files_read_with_their_encoding(spark, tmp_dir):
     os.makedirs(f"{tmp_dir}/csv")
     with open(f"{tmp_dir}/csv/a.csv", "wb") as f:
         f.write(b"name\nMat\xe9\n")
-    schema = "name STRING"
-    from sheaf.schema import struct
-
-    rows = read_csv_files(spark, f"{tmp_dir}/csv", struct(schema), encoding="ISO-8859-1").collect()
+    rows = read_csv_files(spark, f"{tmp_dir}/csv", struct("name STRING"), encoding="ISO-8859-1").collect()
     assert [r.name for r in rows] == ["Maté"]
 
 
 def test_crlf_and_quoted_country(spark):
-    text = 'h\r\n1961-01-01,1.5,,"K\xe3talnupa, ""Upper"""\r\n'
     raw = [b"h\r", b'1961-01-01,1.5,,"K\xe3talnupa, ""Upper"""\r']
     df = stage_temperature(fixture.byte_lines(spark, raw)).collect()
-    assert len(text) > 0
-    assert [tuple(r) for r in df] == [(__import__("datetime").date(1961, 1, 1), 1.5, None, 'K?talnupa, "Upper"')]
+    assert [tuple(r) for r in df] == [(datetime.date(1961, 1, 1), 1.5, None, 'K?talnupa, "Upper"')]
 
 
 @pytest.mark.parametrize(
@@ -74,8 +70,6 @@ def test_several_header_lines_dropped_per_file(spark, tmp_dir):
     for name in ("a", "b"):
         with open(f"{tmp_dir}/h/{name}.csv", "w") as f:
             f.write("c1\nc2\nc3\n1,x\n2,y\n")
-    from sheaf.schema import struct
-
     rows = read_csv_files(spark, f"{tmp_dir}/h", struct("n INT, s STRING"), header_lines=3).collect()
     assert sorted((r.n, r.s) for r in rows) == [(1, "x"), (1, "x"), (2, "y"), (2, "y")]
 
