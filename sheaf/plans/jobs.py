@@ -122,10 +122,16 @@ def _dimensions(spark, source_dir) -> dict[str, DataFrame]:
 
 
 def _store(spark: SparkSession, name: str, df: DataFrame, sort_by=()) -> DataFrame:
-    """Write ``df`` as table ``name`` of a fresh warehouse, publish it, read it back."""
+    """Write ``df`` as table ``name`` of a fresh warehouse, publish it, read it back.
+
+    Tables of the schema get the layout their spec declares.
+    """
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     run = warehouse.new_run()
-    path = warehouse.write(run, name, df, sort_by)
+    if name in SPECS:
+        path = warehouse.write_spec(run, SPECS[name], df)
+    else:
+        path = warehouse.write(run, name, df, sort_by)
     warehouse.publish({name: path}, run_id=run)
     return warehouse.read(name)
 
@@ -150,10 +156,8 @@ def extract_chem_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_crop_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Crop production CSV files bulk-loaded by position into the crop staging table."""
-    return _store(
-        spark, "stage_crop_production", read_csv_files(spark, csv_dir, SPECS["stage_crop_production"].schema),
-        SPECS["stage_crop_production"].sort_by,
-    )
+    rows = read_csv_files(spark, csv_dir, SPECS["stage_crop_production"].schema)
+    return _store(spark, "stage_crop_production", rows)
 
 
 def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,7 +165,7 @@ def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     run = warehouse.new_run()
     frames = staging_frames(raw_inputs(spark, source_dir))
-    paths = {n: warehouse.write(run, n, df, SPECS[n].sort_by) for n, df in frames.items()}
+    paths = {n: warehouse.write_spec(run, SPECS[n], df) for n, df in frames.items()}
     warehouse.publish(paths, run_id=run)
     parts = [
         warehouse.read(n).agg(F.count(F.lit(1)).alias("n_rows")).select(
@@ -219,30 +223,29 @@ def csv_sink_chem_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_temperature_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     dim = temperature_dim(_staged_temperature(spark, source_dir))
-    return _store(spark, "temperature", dim, ("year",))
+    return _store(spark, "temperature", dim)
 
 
 def build_chem_index_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     dim = chem_index_dim(_staged_chemical(spark, source_dir))
-    return _store(spark, "agri_chem_prod_index", dim, ("year",))
+    return _store(spark, "agri_chem_prod_index", dim)
 
 
 def build_item_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark, "item", _item(spark, source_dir), ("item_code",))
+    return _store(spark, "item", _item(spark, source_dir))
 
 
 def build_element_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark, "element", element_dim(_crop(spark, source_dir)), ("element_code",))
+    return _store(spark, "element", element_dim(_crop(spark, source_dir)))
 
 
 def build_flag_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark, "flag", flag_dim(_staged_flags(spark, source_dir)), ("flag_code",))
+    return _store(spark, "flag", flag_dim(_staged_flags(spark, source_dir)))
 
 
 def build_crop_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact, stored with rows of one item together and each file in year order."""
-    fact = _fact(spark, source_dir).hint("rebalance", "item_code")
-    return _store(spark, "crop_production", fact, ("year",))
+    return _store(spark, "crop_production", _fact(spark, source_dir))
 
 
 def number_all_observations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -154,7 +154,7 @@ def refresh_star_schema(
 
     def write_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
         for name, df in frames.items():
-            warehouse.write(run, name, df, SPECS[name].sort_by)
+            warehouse.write_spec(run, SPECS[name], df)
         return {name: warehouse.read_run(run, name) for name in frames}
 
     staged = write_all(staging_frames(raw, params))
@@ -171,7 +171,6 @@ def refresh_star_schema(
         staged["stage_crop_production"], dims["temperature"], dims["agri_chem_prod_index"],
         params.area,
     )
-    fact = fact.hint("rebalance", "item_code")
     tables = {**dims, **write_all({"crop_production": fact})}
     fact_report = count_gate(spark, {"crop_production": tables["crop_production"]}, "fact gate")
     if stop_after == "fact":

@@ -57,7 +57,11 @@ class TableSpec:
     required: tuple[str, ...] = ()
     # (column, referenced table, referenced column)
     references: tuple[tuple[str, str, str], ...] = ()
+    # Layout: hash-distribute rows by these columns (rows of one key together) ...
     distribute_by: tuple[str, ...] = ()
+    # ... or range-partition by these (each file covers a narrow key range) ...
+    range_by: tuple[str, ...] = ()
+    # ... and sort each file by these, so Parquet statistics can skip row groups.
     sort_by: tuple[str, ...] = ()
     replicated: bool = False
 
@@ -86,6 +90,7 @@ STAGE_CROP_PRODUCTION = TableSpec(
     "stage_crop_production",
     "area_code INT, area STRING, item_code INT, item STRING, element_code INT, element STRING, "
     "year_code INT, year INT, unit STRING, value DOUBLE, flag_code STRING, note STRING",
+    range_by=("year", "area_code", "item_code"),
     sort_by=("year",),
 )
 

@@ -94,10 +94,24 @@ class Warehouse:
     def run_path(self, run_id: str, table: str) -> str:
         return f"{self.root}/runs/{run_id}/{table}"
 
-    def write(self, run_id: str, table: str, df: DataFrame, sort_by=()) -> str:
-        """Write ``df`` as ``table`` of ``run_id``; returns the folder.  Not yet visible."""
+    def write(
+        self, run_id: str, table: str, df: DataFrame, sort_by=(), range_by=(), distribute_by=()
+    ) -> str:
+        """Write ``df`` as ``table`` of ``run_id``; returns the folder.  Not yet visible.
+
+        ``range_by`` range-partitions the rows (files cover narrow key ranges);
+        ``distribute_by`` keeps rows of one key together, with adaptive
+        execution splitting a key too large for one task; ``sort_by`` orders
+        each file.
+        """
         path = self.run_path(run_id, table)
-        out = df.sortWithinPartitions(*sort_by) if sort_by else df
+        out = df
+        if range_by:
+            out = out.repartitionByRange(*range_by)
+        elif distribute_by:
+            out = out.hint("rebalance", *distribute_by)
+        if sort_by:
+            out = out.sortWithinPartitions(*sort_by)
         out.write.mode("errorifexists").parquet(path)
         self._schemas[path] = df.schema.json()
         return path
@@ -109,6 +123,10 @@ class Warehouse:
             reader = reader.schema(StructType.fromJson(json.loads(schema_json)))
         return reader.parquet(path)
 
+    def write_spec(self, run_id: str, spec, df: DataFrame) -> str:
+        """Write ``df`` as the table of ``spec`` with the layout the spec declares."""
+        return self.write(run_id, spec.name, df, spec.sort_by, spec.range_by, spec.distribute_by)
+
     def read_run(self, run_id: str, table: str) -> DataFrame:
         return self._read_path(self.run_path(run_id, table))
 
