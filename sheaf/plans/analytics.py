@@ -255,35 +255,34 @@ YIELD_UNITS = {"hg/ha": 10000.0, "kg/ha": 1000.0, "t/ha": 1.0}
 def yield_consistency(crop: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Observations whose reported yield disagrees with production over area harvested.
 
-    Per ``(area_code, item_code, year)`` of the distinct rows, each of the three
-    elements must have exactly one distinct non-NULL value (repeats that agree
-    are fine; disagreeing revisions make the observation ambiguous and it is
-    skipped).  The implied yield is production (tonnes) divided by area (ha),
-    in the reported yield's unit.  Rows are returned when the relative
-    difference exceeds ``tolerance``.  One aggregation, no join.
+    Per ``(area_code, item_code, year)`` each of the three elements must have
+    exactly one distinct non-NULL value (repeats that agree are fine;
+    disagreeing revisions make the observation ambiguous and it is skipped),
+    which is ``min == max``.  The implied yield is production (tonnes) over
+    area (ha), in the reported yield's unit.  Rows whose relative difference
+    exceeds ``tolerance`` are returned.  One aggregation with map-side
+    combining; no distinct aggregate, so no row expansion.
     """
-    rows = crop.where(F.col("element_code").isin(AREA_HARVESTED, YIELD, PRODUCTION)).distinct()
+    rows = crop.where(F.col("element_code").isin(AREA_HARVESTED, YIELD, PRODUCTION))
 
-    def one(code: int, col: str = "value"):
+    def lo_hi(code: int, col: str, name: str):
         picked = F.when(F.col("element_code") == code, F.col(col))
-        return F.count_distinct(picked), F.min(picked)
+        return [F.min(picked).alias(f"{name}"), F.max(picked).alias(f"_{name}_hi")]
 
-    aggs = []
-    for code, name in ((AREA_HARVESTED, "area"), (YIELD, "yield"), (PRODUCTION, "production")):
-        n, v = one(code)
-        aggs += [n.alias(f"_n_{name}"), v.alias(name)]
-    n_unit, unit = one(YIELD, "unit")
     per_obs = rows.groupBy("area_code", "item_code", "year").agg(
-        *aggs, n_unit.alias("_n_unit"), unit.alias("yield_unit")
+        *lo_hi(AREA_HARVESTED, "value", "area"),
+        *lo_hi(YIELD, "value", "yield"),
+        *lo_hi(PRODUCTION, "value", "production"),
+        *lo_hi(YIELD, "unit", "yield_unit"),
     )
     factor = F.coalesce(
         *[F.when(F.col("yield_unit") == u, F.lit(f)) for u, f in YIELD_UNITS.items()]
     )
     implied = F.col("production") / F.col("area") * factor
-    complete = per_obs.where(
-        (F.col("_n_area") == 1) & (F.col("_n_yield") == 1) & (F.col("_n_production") == 1)
-        & (F.col("_n_unit") == 1) & (F.col("area") > 0) & factor.isNotNull()
-    )
+    single = F.lit(True)
+    for name in ("area", "yield", "production", "yield_unit"):
+        single = single & (F.col(name) == F.col(f"_{name}_hi"))
+    complete = per_obs.where(single & (F.col("area") > 0) & factor.isNotNull())
     checked = complete.select(
         "area_code", "item_code", "year",
         F.col("area").alias("area_harvested"), "production", "yield_unit",

@@ -1,11 +1,16 @@
 """Running per-area yearly production totals over a stream of crop rows.
 
 An exact repeat of a row already seen must add nothing however late it
-arrives, so the stream first drops duplicate rows (whole-row state, kept in
-the state store; RocksDB keeps it on local disk rather than the heap), then
-sums per ``(area_code, year)``.  Each micro-batch emits the keys it changed
-(update mode); they are written to ``<sink>/batch_id=<n>``, replacing that
-folder if a batch is replayed after a failure, so the sink is idempotent.
+arrives, so the stream first drops duplicate rows, then sums per
+``(area_code, year)``.  The de-duplication state is keyed by a 128-bit
+fingerprint of the whole row (two independent 64-bit hashes over every
+column and its NULL flag), about 16 bytes per distinct row instead of the
+row itself, kept in RocksDB on local disk rather than the heap.  Two
+different rows share a fingerprint with probability about n^2 / 2^129.
+
+Each micro-batch emits the keys it changed (update mode); they are written to
+``<sink>/batch_id=<n>``, replacing that folder if a batch is replayed after a
+failure, so the sink is idempotent.
 ``read_yearly_totals`` takes each key's latest value.
 """
 
@@ -18,6 +23,20 @@ from pyspark.sql.streaming import StreamingQuery
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def with_fingerprint(df: DataFrame) -> DataFrame:
+    """Add ``_fp1, _fp2``: two independent 64-bit hashes of every column and its NULL flag.
+
+    The NULL flags keep ``(NULL, 1)`` and ``(1, NULL)`` apart; Spark's hashes
+    skip NULL inputs.
+    """
+    parts = []
+    for c in df.columns:
+        parts += [F.col(c), F.col(c).isNull()]
+    return df.withColumns(
+        {"_fp1": F.xxhash64(*parts), "_fp2": F.xxhash64(F.lit("second seed"), *parts)}
+    )
+
+
 def yearly_totals_stream(
     rows: DataFrame,
     sink_dir: str,
@@ -29,7 +48,8 @@ def yearly_totals_stream(
     """Start the query over streaming ``rows`` (crop staging columns)."""
     if use_rocksdb:
         rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-    distinct = rows.where(F.col("element_code") == F.lit(element_code)).dropDuplicates()
+    chosen = rows.where(F.col("element_code") == F.lit(element_code))
+    distinct = with_fingerprint(chosen).dropDuplicates(["_fp1", "_fp2"])
     totals = distinct.groupBy("area_code", "year").agg(F.sum("value").alias("total"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
