@@ -36,6 +36,7 @@ from sheaf.plans.dimensions import (
 from sheaf.plans.fact import DEFAULT_AREA, crop_fact
 from sheaf.plans.staging import stage_chemical, stage_flags, stage_temperature
 from sheaf.schema import (
+    ALL_TABLES,
     CROP_PRODUCTION,
     DIMENSION_TABLES,
     REPORT,
@@ -45,6 +46,7 @@ from sheaf.schema import (
     TableSpec,
 )
 from sheaf.sources.series import DEFAULT_SERIES_NAME
+from sheaf.tables.catalog import point_tables_at
 from sheaf.tables.warehouse import Warehouse
 
 
@@ -144,11 +146,14 @@ def refresh_star_schema(
     raw: RawInputs,
     params: RefreshParams = RefreshParams(),
     stop_after: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Run the full refresh and publish it; returns the quality report.
 
     ``stop_after`` (``staging``, ``dimensions`` or ``fact``) ends the run with
     ``StopAfter`` once that phase is written, before anything is published.
+    With ``database``, the catalog tables of that database are pointed at
+    the published folders afterwards, so they can be read by name.
     """
     run = warehouse.new_run()
 
@@ -177,9 +182,10 @@ def refresh_star_schema(
         raise StopAfter("fact")
 
     checks = gate_free_checks(spark, tables)
-    warehouse.publish(
-        {name: warehouse.run_path(run, name) for name in [*staged, *tables]}, run_id=run
-    )
+    locations = {name: warehouse.run_path(run, name) for name in [*staged, *tables]}
+    warehouse.publish(locations, run_id=run)
+    if database is not None:
+        point_tables_at(spark, database, locations, ALL_TABLES)
     return union_reports([staging_report, dimension_report, fact_report, checks])
 
 

@@ -92,3 +92,23 @@ def publish_overwrite(
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{new}'")
     spark.catalog.refreshTable(table)
     return new
+
+
+def point_tables_at(
+    spark: SparkSession, database: str, locations: dict[str, str], specs: Iterable[TableSpec]
+) -> None:
+    """Create missing catalog tables and move each to its published folder.
+
+    Each move is one catalog operation, so a reader of one table sees old or
+    new rows; for one instant across all tables, read through the warehouse
+    manifest instead.
+    """
+    by_name = {s.name: s for s in specs}
+    for name, location in locations.items():
+        table = qualified(database, name)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({by_name[name].sql_columns}) "
+            f"USING parquet LOCATION '{location}'"
+        )
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)

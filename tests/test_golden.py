@@ -109,3 +109,21 @@ def test_second_refresh_changes_nothing(spark, refreshed):
     after = {n: sorted(map(tuple, warehouse.read(n).collect())) for n in ("crop_production", "temperature")}
     assert before == after
     assert sorted(map(tuple, again)) == sorted(map(tuple, report))
+
+
+def test_catalog_tables_follow_the_refresh(spark):
+    import tempfile
+
+    from sheaf.schema import ALL_TABLES
+    from sheaf.tables.catalog import create_tables, scan_tables
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    names = create_tables(spark, "golden_catalog", f"{root}/catalog", ALL_TABLES)
+    assert {r.n_rows for r in scan_tables(spark, "golden_catalog", names).collect()} == {0}
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    report = refresh_star_schema(
+        spark, warehouse, fixture.raw_inputs(spark), fixture.PARAMS, database="golden_catalog"
+    ).collect()
+    gates = {r.table_name: r.n_rows for r in report if r.check_name == "row_count"}
+    scanned = {r.table_name: r.n_rows for r in scan_tables(spark, "golden_catalog", names).collect()}
+    assert scanned == gates
