@@ -1,8 +1,8 @@
 """Dimension builders of the star schema.
 
-Parameters default to this deployment's source spellings; the original
-model's values were ``United States`` (temperature country) and
-``Agricultural Chemicals Production Index, Annual`` (series name).
+Parameters default to the spellings of this deployment's sources: the
+temperature files name the target country ``Calvera``; other deployments
+pass their own country, area and series names.
 """
 
 from __future__ import annotations

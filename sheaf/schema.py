@@ -3,7 +3,7 @@
 A ``TableSpec`` carries what a Spark user needs to create, write, check and
 join a table: its column types, its key, the columns that must hold a value,
 its references to other tables and its storage layout.  Generated keys are
-BIGINT; ``FLOAT`` columns of the source model are 8-byte doubles.
+BIGINT; measures are 8-byte doubles.
 """
 
 from __future__ import annotations
