@@ -332,10 +332,17 @@ def publish_all_tables_atomically(spark: SparkSession, source_dir: str) -> DataF
     return union_reports(parts)
 
 
-def create_and_scan_tables(spark: SparkSession, source_dir: str, database: str = "sheaf") -> DataFrame:
-    """Create the ten typed catalog tables when missing and scan them by name."""
+def create_and_scan_tables(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Create the ten typed catalog tables when missing, refresh them, and scan them by name.
+
+    Existing tables keep their schema; after the refresh each table's rows are
+    its published contents, so the scanned counts equal the refresh's gates.
+    """
     root = scratch_path(spark, "catalog")
+    database = database or f"sheaf_{root.rsplit('-', 1)[-1][:12]}"
     names = create_tables(spark, database, root, ALL_TABLES)
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    refresh_star_schema(spark, warehouse, raw_inputs(spark, source_dir), database=database)
     return scan_tables(spark, database, names)
 
 
