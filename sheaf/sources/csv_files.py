@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from sheaf.functions.time import iso_to_utc
 
 
 def read_csv_files(
@@ -32,7 +34,14 @@ def read_csv_files(
     With ``header_lines`` above one, lines are read as text, numbered within
     the first block of each file and dropped there, then parsed with
     ``from_csv``; that path reads one line per record (no quoted line breaks).
+    With ``timestamp_format="auto"``, timestamp columns are read as text and
+    parsed from any ISO 8601 form into UTC (text without an offset is UTC).
     """
+    if timestamp_format == "auto":
+        return _read_auto_timestamps(
+            spark, path, schema, sep=sep, header_lines=header_lines, date_format=date_format,
+            multi_line=multi_line, encoding=encoding,
+        )
     options = {
         "sep": sep,
         "quote": '"',
@@ -54,6 +63,25 @@ def read_csv_files(
     return _read_after_header_lines(spark, path, schema, header_lines, options)
 
 
+def _read_auto_timestamps(spark: SparkSession, path, schema: StructType, **options) -> DataFrame:
+    timestamp_types = ("timestamp", "timestamp_ntz")
+    as_text = StructType(
+        [
+            StructField(f.name, StringType(), True) if f.dataType.typeName() in timestamp_types else f
+            for f in schema.fields
+        ]
+    )
+    rows = read_csv_files(spark, path, as_text, timestamp_format="yyyy-MM-dd HH:mm:ss", **options)
+    return rows.select(
+        *[
+            iso_to_utc(f.name).cast(f.dataType).alias(f.name)
+            if f.dataType.typeName() in timestamp_types
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def _read_after_header_lines(
     spark: SparkSession, path, schema: StructType, n: int, options: dict
 ) -> DataFrame:

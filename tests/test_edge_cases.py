@@ -156,3 +156,15 @@ def test_reload_overwrite_keeps_ids_and_append_continues(spark, tmp_dir):
     batch = existing.drop("crop_production_id")
     appended = append_to_fact(existing, batch).collect()
     assert sorted(r.crop_production_id for r in appended) == list(range(len(first), 2 * len(first)))
+
+
+def test_auto_timestamps_in_csv_files(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/ts")
+    with open(f"{tmp_dir}/ts/a.csv", "w") as f:
+        f.write("id,at\n1,2022-03-08T11:45:10-05:00\n2,2015-05-20T06:55:54Z\n3,2016-01-13 11:08:27\n4,\n")
+    rows = read_csv_files(
+        spark, f"{tmp_dir}/ts", struct("id INT, at TIMESTAMP_NTZ"), timestamp_format="auto"
+    ).collect()
+    assert sorted((r.id, r.at) for r in rows) == [
+        (1, datetime.datetime(2022, 3, 8, 16, 45, 10)), (2, datetime.datetime(2015, 5, 20, 6, 55, 54)),
+        (3, datetime.datetime(2016, 1, 13, 11, 8, 27)), (4, None)]
