@@ -310,3 +310,51 @@ def flag_mix_by_year(fact: DataFrame, flag: DataFrame) -> DataFrame:
     )
     out = lookup_join(with_share, names, "flag_code")
     return out.select("year", "flag_code", "flag_description", "n_rows", "share")
+
+
+def temperature_anomaly(
+    stage_temperature: DataFrame,
+    country: str = "Calvera",
+    baseline: tuple[int, int] = (1961, 1990),
+) -> DataFrame:
+    """Per year: the country's mean temperature and its deviation from a baseline period.
+
+    The yearly mean is over the months with a value; the baseline is the mean
+    of the yearly means of the baseline years (inclusive) that have one.
+    ``anomaly`` is NULL when the year or the baseline has no value.
+    """
+    rows = stage_temperature.where(F.col("country") == F.lit(country))
+    yearly = rows.groupBy(F.year("dt").alias("year")).agg(
+        F.avg("average_temperature").alias("mean_temperature"),
+        F.count("average_temperature").alias("n_months"),
+    )
+    first, last = baseline
+    in_baseline = F.col("year").between(first, last)
+    # One row per calendar year: the unpartitioned window is small.
+    normal = F.avg(F.when(in_baseline, F.col("mean_temperature"))).over(Window.partitionBy())
+    return yearly.select(
+        "year",
+        "mean_temperature",
+        (F.col("mean_temperature") - normal).alias("anomaly"),
+        "n_months",
+    )
+
+
+def lagged_index_correlation(
+    fact: DataFrame, chem_index: DataFrame, element_code: int = PRODUCTION, max_lag: int = 3
+) -> DataFrame:
+    """Pearson's r of yearly totals with the index value ``lag`` years earlier, for each lag.
+
+    Both sides are one row per year; the index is repeated once per lag (a
+    literal array exploded), shifted, and joined on the year.
+    """
+    per_year = totals(_element(fact, element_code), ["year"])
+    lags = F.explode(F.array(*[F.lit(i) for i in range(max_lag + 1)]))
+    shifted = chem_index.select(
+        lags.alias("lag"), "year", F.col("value").alias("index_value")
+    ).select("lag", (F.col("year") + F.col("lag")).alias("year"), "index_value")
+    joined = lookup_join(per_year, shifted, "year")
+    return joined.where(F.col("lag").isNotNull()).groupBy("lag").agg(
+        pearson("total", "index_value").alias("corr_index"),
+        pair_count("total", "index_value").cast("bigint").alias("n_years"),
+    )

@@ -468,6 +468,18 @@ def flag_mix_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.flag_mix_by_year(_fact(spark, source_dir), _staged_flags(spark, source_dir))
 
 
+def temperature_anomaly_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The target country's yearly mean temperature against its 1961-1990 normal."""
+    return analytics.temperature_anomaly(_staged_temperature(spark, source_dir))
+
+
+def lagged_index_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of yearly production with the chemical index 0 to 3 years earlier."""
+    index = _chem_index(spark, source_dir)
+    fact = crop_fact(_crop(spark, source_dir), _temperature(spark, source_dir), index)
+    return analytics.lagged_index_correlation(fact, index)
+
+
 def temperature_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.temperature_by_country_year(_staged_temperature(spark, source_dir))
 

@@ -650,6 +650,35 @@ SELECT p.year, p.flag_code, n.flag_description, p.n_rows,
 FROM per_flag p LEFT JOIN names n ON n.flag_code = p.flag_code""",
 )
 
+TEMPERATURE_ANOMALY_BY_YEAR = _with(
+    STAGE_TEMPERATURE_CTE,
+    """
+yearly AS (
+  SELECT CAST(year(dt) AS INT) AS year, avg(average_temperature) AS mean_temperature,
+         count(average_temperature) AS n_months
+  FROM stage_temperature WHERE country = 'Calvera' GROUP BY 1
+)""",
+    select="""
+SELECT year, mean_temperature,
+       mean_temperature - avg(CASE WHEN year BETWEEN 1961 AND 1990 THEN mean_temperature END) OVER ()
+         AS anomaly,
+       n_months
+FROM yearly""",
+)
+
+LAGGED_INDEX_CORRELATION = _with(
+    *_CHAIN,
+    _YEARLY_TOTALS,
+    """
+lags AS (SELECT unnest([0, 1, 2, 3]) AS lag, year, value FROM agri_chem_prod_index),
+shifted AS (SELECT lag, year + lag AS year, value AS index_value FROM lags)""",
+    select=f"""
+SELECT s.lag, {_corr('y.total', 's.index_value')} AS corr_index,
+       CAST(regr_count(y.total, s.index_value) AS BIGINT) AS n_years
+FROM yearly y JOIN shifted s ON s.year = y.year
+GROUP BY s.lag""",
+)
+
 CSV_SKIP_HEADER_LINES = STAGE_TEMPERATURE.replace("WHERE line_no > 1", "WHERE line_no > 3")
 
 # Query name -> reference SQL.
@@ -702,4 +731,6 @@ QUERIES = {
     "csv_skip_header_lines": CSV_SKIP_HEADER_LINES,
     "yield_consistency_check": YIELD_CONSISTENCY_CHECK,
     "flag_mix_by_year": FLAG_MIX_BY_YEAR,
+    "temperature_anomaly_by_year": TEMPERATURE_ANOMALY_BY_YEAR,
+    "lagged_index_correlation": LAGGED_INDEX_CORRELATION,
 }

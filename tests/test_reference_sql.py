@@ -56,6 +56,8 @@ JOBS = {
     "csv_skip_header_lines": jobs.csv_skip_header_lines,
     "yield_consistency_check": jobs.yield_consistency_check,
     "flag_mix_by_year": jobs.flag_mix_by_year,
+    "temperature_anomaly_by_year": jobs.temperature_anomaly_by_year,
+    "lagged_index_correlation": jobs.lagged_index_correlation,
 }
 
 
