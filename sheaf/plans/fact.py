@@ -38,6 +38,7 @@ def crop_fact(
     temperature: DataFrame,
     chem_index: DataFrame,
     area: str = DEFAULT_AREA,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Build ``crop_production`` for ``area`` (exact match, every year).
 
@@ -48,6 +49,9 @@ def crop_fact(
     ``note`` both stay.  The yearly dimensions are replicated after a size
     check, so fact rows never move for the lookups; the only shuffles are the
     ``distinct`` (with map-side combining) and the sort of the numbering.
+
+    With ``with_ids=False`` the rows are the same but ``crop_production_id``
+    is not computed: analyses that never read the key skip the global sort.
     """
     rows = crop.where(F.col("area") == F.lit(area)).select(
         "item_code", "element_code", "year", "value", "flag_code", "note"
@@ -56,6 +60,8 @@ def crop_fact(
     chem_keys = chem_index.select("year", F.col("production_id").alias("chem_production_id"))
     joined = lookup_join(lookup_join(rows, chem_keys, "year"), temp_keys, "year")
     distinct = joined.select(*_DISTINCT).distinct()
+    if not with_ids:
+        return distinct.select(*[c for c in CROP_PRODUCTION.columns if c != "crop_production_id"])
     keyed = with_ordered_ids(distinct, "crop_production_id", FACT_ORDER)
     return keyed.select(*CROP_PRODUCTION.columns)
 

@@ -110,6 +110,16 @@ def _fact(spark, source_dir) -> DataFrame:
     )
 
 
+def _fact_rows(spark, source_dir, temperature=None, index=None) -> DataFrame:
+    """The fact's rows without the surrogate key, for analyses that never read it."""
+    return crop_fact(
+        _crop(spark, source_dir),
+        temperature if temperature is not None else _temperature(spark, source_dir),
+        index if index is not None else _chem_index(spark, source_dir),
+        with_ids=False,
+    )
+
+
 def _dimensions(spark, source_dir) -> dict[str, DataFrame]:
     crop = _crop(spark, source_dir)
     return {
@@ -284,7 +294,7 @@ def gate_dimension_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gate_fact_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return count_gate(spark, {"crop_production": _fact(spark, source_dir)}, "fact gate")
+    return count_gate(spark, {"crop_production": _fact_rows(spark, source_dir)}, "fact gate")
 
 
 def check_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,7 +409,7 @@ def _denormalized(spark, source_dir, first_year, last_year) -> DataFrame:
 
 
 def production_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.production_trend(_fact(spark, source_dir))
+    return analytics.production_trend(_fact_rows(spark, source_dir))
 
 
 def production_trend_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -407,7 +417,7 @@ def production_trend_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.top_items(_fact(spark, source_dir), _item(spark, source_dir))
+    return analytics.top_items(_fact_rows(spark, source_dir), _item(spark, source_dir))
 
 
 def top_items_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -415,37 +425,37 @@ def top_items_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_items_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.top_items_by_year(_fact(spark, source_dir), _item(spark, source_dir))
+    return analytics.top_items_by_year(_fact_rows(spark, source_dir), _item(spark, source_dir))
 
 
 def production_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     temperature, index = _temperature(spark, source_dir), _chem_index(spark, source_dir)
-    fact = crop_fact(_crop(spark, source_dir), temperature, index)
+    fact = _fact_rows(spark, source_dir, temperature, index)
     return analytics.production_correlation(fact, temperature, index)
 
 
 def production_correlation_by_item(spark: SparkSession, source_dir: str) -> DataFrame:
     temperature, index = _temperature(spark, source_dir), _chem_index(spark, source_dir)
-    fact = crop_fact(_crop(spark, source_dir), temperature, index)
+    fact = _fact_rows(spark, source_dir, temperature, index)
     return analytics.production_correlation(fact, temperature, index, by=("item_code",))
 
 
 def production_climate_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     temperature, index = _temperature(spark, source_dir), _chem_index(spark, source_dir)
-    fact = crop_fact(_crop(spark, source_dir), temperature, index)
+    fact = _fact_rows(spark, source_dir, temperature, index)
     return analytics.production_climate_regression(fact, temperature, index)
 
 
 def trend_slope_by_item(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.trend_slope_by_item(_fact(spark, source_dir))
+    return analytics.trend_slope_by_item(_fact_rows(spark, source_dir))
 
 
 def fact_years_missing_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.years_missing_dimensions(_fact(spark, source_dir))
+    return analytics.years_missing_dimensions(_fact_rows(spark, source_dir))
 
 
 def yearly_item_element_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.yearly_item_element_totals(_fact(spark, source_dir))
+    return analytics.yearly_item_element_totals(_fact_rows(spark, source_dir))
 
 
 def chem_index_history_split(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -465,7 +475,7 @@ def yield_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flag_mix_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fact year, the share of rows under each provenance flag."""
-    return analytics.flag_mix_by_year(_fact(spark, source_dir), _staged_flags(spark, source_dir))
+    return analytics.flag_mix_by_year(_fact_rows(spark, source_dir), _staged_flags(spark, source_dir))
 
 
 def temperature_anomaly_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -476,8 +486,7 @@ def temperature_anomaly_by_year(spark: SparkSession, source_dir: str) -> DataFra
 def lagged_index_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlation of yearly production with the chemical index 0 to 3 years earlier."""
     index = _chem_index(spark, source_dir)
-    fact = crop_fact(_crop(spark, source_dir), _temperature(spark, source_dir), index)
-    return analytics.lagged_index_correlation(fact, index)
+    return analytics.lagged_index_correlation(_fact_rows(spark, source_dir, index=index), index)
 
 
 def temperature_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
