@@ -77,10 +77,20 @@ def _lines(spark, source_dir, name) -> DataFrame:
     return spread(read_raw(spark, source_dir, name))
 
 
-def _staged_temperature(spark, source_dir) -> DataFrame:
+def _parsed_temperature(spark, source_dir) -> DataFrame:
     return stage_temperature(_lines(spark, source_dir, "temperature_csv"))
 
 
+def _staged_temperature(spark, source_dir) -> DataFrame:
+    """Staged temperature rows, stored once.
+
+    Later filters and joins then reach a Parquet scan; on the lazy parse the
+    optimizer would push them (and inferred NOT NULL filters) into the parse
+    and run it twice.
+    """
+    return materialize(_parsed_temperature(spark, source_dir), "stage-temperature")
+
+
 def _staged_flags(spark, source_dir) -> DataFrame:
     return stage_flags(read_raw(spark, source_dir, "flag_csv"))
 
@@ -91,8 +101,7 @@ def _staged_chemical(spark, source_dir) -> DataFrame:
 
 def _temperature(spark, source_dir) -> DataFrame:
     """The temperature dimension, built from the stored staging rows and stored once."""
-    staged = materialize(_staged_temperature(spark, source_dir), "stage-temperature")
-    return materialize(temperature_dim(staged), "temperature")
+    return materialize(temperature_dim(_staged_temperature(spark, source_dir)), "temperature")
 
 
 def _chem_index(spark, source_dir) -> DataFrame:
@@ -151,7 +160,7 @@ def _store(spark: SparkSession, name: str, df: DataFrame, sort_by=()) -> DataFra
 
 def stage_temperature_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly land temperature CSV lines loaded into the typed staging table."""
-    return _store(spark, "stage_temperature", _staged_temperature(spark, source_dir))
+    return _store(spark, "stage_temperature", _parsed_temperature(spark, source_dir))
 
 
 def stage_flag_lines(spark: SparkSession, source_dir: str) -> DataFrame:
