@@ -106,11 +106,14 @@ def _read_after_header_lines(
     return parsed.select("r.*")
 
 
-def write_csv(df: DataFrame, path: str, *, sep: str = ",", mode: str = "overwrite") -> None:
+def write_csv(
+    df: DataFrame, path: str, *, sep: str = ",", mode: str = "overwrite", partition_by=()
+) -> None:
     """Write CSV files with one header line, quoting with doubled quotes, NULL as empty.
 
     Text is written byte for byte (no trimming); nested columns are written as
-    JSON text; timestamps as ``yyyy-MM-dd HH:mm:ss``.
+    JSON text; timestamps as ``yyyy-MM-dd HH:mm:ss``.  ``partition_by`` writes
+    one sub-folder per value (the column itself is not written to the files).
     """
     flat = df.select(
         *[
@@ -120,8 +123,9 @@ def write_csv(df: DataFrame, path: str, *, sep: str = ",", mode: str = "overwrit
             for f in df.schema.fields
         ]
     )
+    writer = flat.write.partitionBy(*partition_by) if partition_by else flat.write
     (
-        flat.write.mode(mode)
+        writer.mode(mode)
         .options(
             header=True,
             sep=sep,
