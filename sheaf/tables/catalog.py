@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheaf.operators.quality import gate, row_count, union_reports
 from sheaf.schema import TableSpec
 
 
@@ -112,3 +113,29 @@ def point_tables_at(
         )
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         spark.catalog.refreshTable(table)
+
+
+def load_table(
+    spark: SparkSession,
+    table: str,
+    df: DataFrame,
+    *,
+    overwrite: bool = False,
+    check: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Load ``df`` (for example the result of ``spark.sql``) into an existing table.
+
+    Append binds columns by name; overwrite replaces the rows safely (new
+    folder, ``check``, then a location switch), so a failed load leaves the
+    old rows in place.
+    """
+    if overwrite:
+        publish_overwrite(spark, table, df, check)
+    else:
+        insert_by_name(df, table)
+        spark.catalog.refreshTable(table)
+
+
+def check_row_counts(spark: SparkSession, tables: Iterable[str]) -> DataFrame:
+    """Row-count report of catalog tables by name; raises if any is empty."""
+    return gate(spark, union_reports(row_count(t, spark.table(t)) for t in tables), "row counts")

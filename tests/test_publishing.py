@@ -52,3 +52,21 @@ def test_unpublished_run_is_invisible_and_manifests_do_not_collide(spark, tmp_di
     with pytest.raises(PublishConflict):
         warehouse._create_text(f"{tmp_dir}/wh/_published/{seq:012d}.json", "{}")
     assert warehouse.read("t").count() == 10
+
+
+def test_load_table_append_overwrite_and_count_check(spark, tmp_dir):
+    from sheaf.operators.quality import QualityGateError
+    from sheaf.schema import ITEM
+    from sheaf.tables.catalog import check_row_counts, create_tables, load_table
+
+    create_tables(spark, "load_db", f"{tmp_dir}/cat", [ITEM])
+    with pytest.raises(QualityGateError):
+        check_row_counts(spark, ["load_db.item"])
+    rows = spark.createDataFrame([("Maize", 10), ("Rice", 20)], "item_name STRING, item_code INT")
+    load_table(spark, "load_db.item", rows)
+    load_table(spark, "load_db.item", rows)
+    assert spark.table("load_db.item").count() == 4
+    assert {tuple(r) for r in spark.table("load_db.item").collect()} == {(10, "Maize"), (20, "Rice")}
+    load_table(spark, "load_db.item", spark.sql("SELECT 30 AS item_code, 'Agave' AS item_name"), overwrite=True)
+    assert [tuple(r) for r in spark.table("load_db.item").collect()] == [(30, "Agave")]
+    assert check_row_counts(spark, ["load_db.item"]).first().n_rows == 1
