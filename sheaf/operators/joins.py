@@ -17,7 +17,12 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def replicate(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when it has at most ``max_rows`` rows."""
+    """``dim`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The count is a job over ``dim``; pass a stored table (or one written with
+    ``sheaf.session.materialize``) so the check reads Parquet footers and the
+    broadcast does not recompute an expensive plan.
+    """
     n = dim.count()
     return F.broadcast(dim) if n <= max_rows else dim
 

@@ -130,13 +130,19 @@ def _fact_rows(spark, source_dir, temperature=None, index=None) -> DataFrame:
 
 
 def _dimensions(spark, source_dir) -> dict[str, DataFrame]:
+    """The five dimensions, each computed once and stored.
+
+    They feed size-checked lookups, which count a dimension before
+    broadcasting it; stored, the count reads footers and the broadcast reads
+    a small table instead of re-running a scan of all crop rows.
+    """
     crop = _crop(spark, source_dir)
     return {
         "temperature": _temperature(spark, source_dir),
         "agri_chem_prod_index": _chem_index(spark, source_dir),
-        "item": item_dim(crop),
-        "element": element_dim(crop),
-        "flag": flag_dim(_staged_flags(spark, source_dir)),
+        "item": materialize(item_dim(crop), "item"),
+        "element": materialize(element_dim(crop), "element"),
+        "flag": materialize(flag_dim(_staged_flags(spark, source_dir)), "flag"),
     }
 
 
