@@ -23,7 +23,7 @@ from sheaf.plans.dimensions import (
     item_dim,
     temperature_dim,
 )
-from sheaf.plans.fact import crop_fact
+from sheaf.plans.fact import append_to_fact, crop_fact
 from sheaf.plans.refresh import (
     RawInputs,
     count_gate,
@@ -34,7 +34,6 @@ from sheaf.plans.refresh import (
     staging_frames,
     year_lookup_checks,
 )
-from sheaf.plans.fact import append_to_fact
 from sheaf.plans.staging import stage_chemical, stage_flags, stage_temperature
 from sheaf.schema import ALL_TABLES, SPECS
 from sheaf.session import materialize, scratch_path, spread
@@ -185,18 +184,24 @@ def stage_crop_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
     return _store(spark, "stage_crop_production", rows)
 
 
-def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load all four sources, publish the staging tables together, report their row counts."""
+def _load_staging(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Write the four staging tables and publish them together; the stored tables.
+
+    A malformed line fails its load, and then nothing is published.
+    """
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     run = warehouse.new_run()
     frames = staging_frames(raw_inputs(spark, source_dir))
     paths = {n: warehouse.write_spec(run, SPECS[n], df) for n, df in frames.items()}
     warehouse.publish(paths, run_id=run)
+    return {n: warehouse.read(n) for n in frames}
+
+
+def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all four sources, publish the staging tables together, report their row counts."""
     parts = [
-        warehouse.read(n).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(n).alias("table_name"), "n_rows"
-        )
-        for n in frames
+        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows")
+        for n, df in _load_staging(spark, source_dir).items()
     ]
     return union_reports(parts)
 
@@ -300,8 +305,8 @@ def append_crop_batch(spark: SparkSession, table: str, batch: DataFrame) -> Data
 
 
 def gate_staging_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    frames = staging_frames(raw_inputs(spark, source_dir))
-    return count_gate(spark, frames, "staging gate")
+    """Row counts of the loaded staging tables; raises if one is empty."""
+    return count_gate(spark, _load_staging(spark, source_dir), "staging gate")
 
 
 def gate_dimension_counts(spark: SparkSession, source_dir: str) -> DataFrame:
