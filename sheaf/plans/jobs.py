@@ -335,8 +335,8 @@ def check_fact_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_fact_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = _dimensions(spark, source_dir)
-    tables["crop_production"] = crop_fact(
-        _crop(spark, source_dir), tables["temperature"], tables["agri_chem_prod_index"]
+    tables["crop_production"] = _fact_rows(
+        spark, source_dir, tables["temperature"], tables["agri_chem_prod_index"]
     )
     return fact_reference_checks(tables)
 
