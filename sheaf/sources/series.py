@@ -57,6 +57,22 @@ def parse_series_lines(
     return parsed.select("file_name", "line_no", *columns)
 
 
+def read_series_files(spark, path: str | list[str]) -> DataFrame:
+    """JSON Lines files read with the explicit record schema; one row per record.
+
+    ``file_name`` is the file's path and ``line_no`` is NULL (files split
+    across tasks carry no line numbers).  Malformed lines give a row of NULL
+    fields, like the line-table parser.
+    """
+    records = spark.read.schema(record_schema()).option("mode", "PERMISSIVE").json(path)
+    fields = [f.name for f in record_schema().fields]
+    return records.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        *[F.col(f"`{name}`") for name in fields],
+    )
+
+
 def series_catalog(records: DataFrame) -> DataFrame:
     """One row per series record with its metadata, point counts and period range."""
     data = F.coalesce(F.col("data"), F.array().cast(_DATA_TYPE))

@@ -168,3 +168,17 @@ def test_auto_timestamps_in_csv_files(spark, tmp_dir):
     assert sorted((r.id, r.at) for r in rows) == [
         (1, datetime.datetime(2022, 3, 8, 16, 45, 10)), (2, datetime.datetime(2015, 5, 20, 6, 55, 54)),
         (3, datetime.datetime(2016, 1, 13, 11, 8, 27)), (4, None)]
+
+
+def test_series_files_read_like_line_tables(spark, tmp_dir):
+    from sheaf.sources.series import extract_series, parse_series_lines, read_series_files
+
+    os.makedirs(f"{tmp_dir}/jsonl")
+    with open(f"{tmp_dir}/jsonl/bulk.jsonl", "w") as f:
+        f.write("\n".join(fixture.SERIES) + "\n")
+    name = fixture.PARAMS.series_name
+    from_files = extract_series(read_series_files(spark, f"{tmp_dir}/jsonl"), name)
+    lines = spark.createDataFrame([("s", i + 1, s) for i, s in enumerate(fixture.SERIES)], RAW_JSON_LINES)
+    from_lines = extract_series(parse_series_lines(lines), name)
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_lines.collect()))
+    assert from_files.count() == 5
