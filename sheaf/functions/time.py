@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 # ISO 8601 date-time that ends in a zone designator: Z, +hh, +hhmm or +hh:mm.
 _WITH_OFFSET = r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|z|[+-]\d{2}(:?\d{2})?)$"
-_EPOCH = _dt.datetime(1970, 1, 1)
 
 
 def _as_column(c: Column | str) -> Column:
@@ -24,8 +23,11 @@ def iso_to_utc(text: Column | str) -> Column:
     computed from epoch microseconds, so the session time zone never enters.
     """
     text = F.trim(_as_column(text))
-    instant_micros = F.unix_micros(F.try_to_timestamp(text))
-    with_offset = F.timestamp_add("MICROSECOND", instant_micros, F.lit(_EPOCH))
+    # A string cast gives a zone-free epoch; a Python datetime literal would be zoned.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    # With an explicit offset the cast to an instant does not consult the session zone.
+    instant_micros = F.unix_micros(text.try_cast("timestamp"))
+    with_offset = F.timestamp_add("MICROSECOND", instant_micros, epoch)
     without_offset = text.try_cast("timestamp_ntz")
     return F.when(text.rlike(_WITH_OFFSET), with_offset).otherwise(without_offset)
 
