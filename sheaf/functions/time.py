@@ -32,6 +32,17 @@ def iso_to_utc(text: Column | str) -> Column:
     return F.when(text.rlike(_WITH_OFFSET), with_offset).otherwise(without_offset)
 
 
+def pattern_to_utc(text: Column | str, pattern: str) -> Column:
+    """Parse wall-clock text with a Spark datetime ``pattern`` into ``TIMESTAMP_NTZ``.
+
+    The text is read as UTC (an explicit ``+0000`` is appended), so the
+    session time zone never enters; text that does not match gives NULL.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    instant = F.try_to_timestamp(F.concat(_as_column(text), F.lit(" +0000")), F.lit(pattern + " Z"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def on_or_after(date_col: Column | str, year: int) -> Column:
     """``date_col`` in ``year`` or later, as a range the Parquet scan can use."""
     return _as_column(date_col) >= F.lit(_dt.date(year, 1, 1))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheaf.functions.text import csv_field_count, drop_trailing_cr, invalid_utf8_bytes, utf8_text
+from sheaf.functions.time import pattern_to_utc
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class CsvField:
         if self.type == "date":
             return F.try_to_date(text, self.pattern or "yyyy-MM-dd")
         if self.type == "timestamp_ntz" and self.pattern:
-            return F.try_to_timestamp(text, F.lit(self.pattern)).try_cast("timestamp_ntz")
+            return pattern_to_utc(text, self.pattern)
         return text.try_cast(self.type)
 
 

@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from sheaf.functions.time import iso_to_utc
+from sheaf.functions.time import iso_to_utc, pattern_to_utc
 from sheaf.plans import jobs
 from sheaf.schema import SPECS
 
@@ -41,5 +41,9 @@ def test_timestamps_do_not_depend_on_session_zone(spark, zone):
         assert df.schema["t"].dataType.simpleString() == "timestamp_ntz"
         assert [r.t for r in df.collect()] == [
             datetime.datetime(2022, 3, 8, 16, 45, 10), datetime.datetime(2016, 1, 13, 11, 8, 27), None]
+        patterned = spark.createDataFrame([("08/03/2022 11:45",), ("31/02/2022 00:00",)], "s STRING")
+        got = patterned.select(pattern_to_utc("s", "dd/MM/yyyy HH:mm").alias("t"))
+        assert got.schema["t"].dataType.simpleString() == "timestamp_ntz"
+        assert [r.t for r in got.collect()] == [datetime.datetime(2022, 3, 8, 11, 45), None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
