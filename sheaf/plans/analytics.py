@@ -72,10 +72,13 @@ def top_items_by_year(
     """Each year's items ranked by total (ties share a rank) with their rank a year earlier."""
     per_year = totals(_element(fact, element_code), ["year", "item_code"])
     ranked = competition_rank(per_year, ["year"], "total")
-    previous = ranked.select(
-        (F.col("year") + 1).alias("year"), "item_code", F.col("rank").alias("previous_rank")
+    # The item's previous ranked year, if it is exactly the year before.
+    by_item = Window.partitionBy("item_code").orderBy("year")
+    with_previous = ranked.withColumn(
+        "previous_rank",
+        F.when(F.lag("year").over(by_item) == F.col("year") - 1, F.lag("rank").over(by_item)),
     )
-    leaders = ranked.where(F.col("rank") <= k).join(previous, ["year", "item_code"], "left")
+    leaders = with_previous.where(F.col("rank") <= k)
     named = leaders.join(item_names(item), "item_code", "left")
     return named.select("year", "item_code", "item_name", "total", "rank", "previous_rank")
 
