@@ -182,3 +182,18 @@ def test_series_files_read_like_line_tables(spark, tmp_dir):
     from_lines = extract_series(parse_series_lines(lines), name)
     assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_lines.collect()))
     assert from_files.count() == 5
+
+
+def test_header_lines_skipped_per_file_in_any_order(spark):
+    from sheaf.schema import RAW_LINES
+    from sheaf.sources.csv_lines import load_lines
+
+    rows = []
+    for name in ("b.csv", "a.csv"):
+        lines = [b"header", b"1961-01-01,1.0,0.1,X", b"1961-02-01,2.0,0.1,X", b"1961-03-01,3.0,0.1,X"]
+        rows += [(name, i + 1, raw) for i, raw in enumerate(lines)]
+    shuffled = spark.createDataFrame(list(reversed(rows)), RAW_LINES).repartition(3)
+    one = load_lines(shuffled, TEMPERATURE_FIELDS, skip_lines=1).collect()
+    three = load_lines(shuffled, TEMPERATURE_FIELDS, skip_lines=3).collect()
+    assert len(one) == 6
+    assert sorted(r.average_temperature for r in three) == [3.0, 3.0]
