@@ -679,6 +679,38 @@ FROM yearly y JOIN shifted s ON s.year = y.year
 GROUP BY s.lag""",
 )
 
+PRODUCTION_CLIMATE_REGRESSION = _with(
+    *_CHAIN,
+    _YEARLY_TOTALS,
+    """
+complete AS (
+  SELECT y.total, t.average_temperature AS x1, c.value AS x2
+  FROM yearly y
+  LEFT JOIN temperature t ON t.year = y.year
+  LEFT JOIN agri_chem_prod_index c ON c.year = y.year
+  WHERE y.total IS NOT NULL AND t.average_temperature IS NOT NULL AND c.value IS NOT NULL
+),
+m AS (
+  SELECT count(*) AS n, var_pop(x1) AS s11, var_pop(x2) AS s22, covar_pop(x1, x2) AS s12,
+         covar_pop(x1, total) AS s1y, covar_pop(x2, total) AS s2y, var_pop(total) AS syy,
+         avg(total) AS my, avg(x1) AS m1, avg(x2) AS m2
+  FROM complete
+),
+fit AS (
+  SELECT *, s11 * s22 - s12 * s12 AS det,
+         n >= 4 AND s11 > 0 AND s22 > 0 AND s11 * s22 - s12 * s12 > 1e-12 * s11 * s22 AS ok
+  FROM m
+)""",
+    select="""
+SELECT CAST(n AS BIGINT) AS n_years,
+       CASE WHEN ok THEN my - (s22 * s1y - s12 * s2y) / det * m1 - (s11 * s2y - s12 * s1y) / det * m2 END AS b0,
+       CASE WHEN ok THEN (s22 * s1y - s12 * s2y) / det END AS b1,
+       CASE WHEN ok THEN (s11 * s2y - s12 * s1y) / det END AS b2,
+       CASE WHEN ok AND syy > 0
+            THEN ((s22 * s1y - s12 * s2y) / det * s1y + (s11 * s2y - s12 * s1y) / det * s2y) / syy END AS r2
+FROM fit""",
+)
+
 CSV_SKIP_HEADER_LINES = STAGE_TEMPERATURE.replace("WHERE line_no > 1", "WHERE line_no > 3")
 
 # Query name -> reference SQL.
@@ -733,4 +765,5 @@ QUERIES = {
     "flag_mix_by_year": FLAG_MIX_BY_YEAR,
     "temperature_anomaly_by_year": TEMPERATURE_ANOMALY_BY_YEAR,
     "lagged_index_correlation": LAGGED_INDEX_CORRELATION,
+    "production_climate_regression": PRODUCTION_CLIMATE_REGRESSION,
 }
