@@ -84,7 +84,8 @@ ODD = [
     "build_crop_fact", "production_trend", "top_items_by_year", "duplicate_observation_report",
     "number_all_observations", "stage_temperature", "crop_null_profile", "check_dimension_keys",
     "check_fact_foreign_keys", "list_item_name_conflicts", "temperature_by_country_year",
-    "scan_series_catalog", "extract_chem_series",
+    "scan_series_catalog", "extract_chem_series", "yield_consistency_check", "flag_mix_by_year",
+    "temperature_anomaly_by_year", "lagged_index_correlation", "production_climate_regression",
 ]
 
 
