@@ -9,6 +9,7 @@ from sheaf.tables.catalog import (
     point_tables_at,
     publish_overwrite,
     scan_tables,
+    stage_csv_files,
 )
 from sheaf.tables.layout import write_bucketed, write_sorted
 from sheaf.tables.warehouse import PublishConflict, Warehouse
@@ -23,6 +24,7 @@ __all__ = [
     "point_tables_at",
     "publish_overwrite",
     "scan_tables",
+    "stage_csv_files",
     "write_bucketed",
     "write_csv",
     "write_sorted",

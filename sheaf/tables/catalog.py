@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sheaf.operators.quality import gate, row_count, union_reports
 from sheaf.schema import TableSpec
+from sheaf.sources.csv_files import read_csv_files
 
 
 def qualified(database: str, table: str) -> str:
@@ -139,3 +140,28 @@ def load_table(
 def check_row_counts(spark: SparkSession, tables: Iterable[str]) -> DataFrame:
     """Row-count report of catalog tables by name; raises if any is empty."""
     return gate(spark, union_reports(row_count(t, spark.table(t)) for t in tables), "row counts")
+
+
+def stage_csv_files(
+    spark: SparkSession,
+    database: str,
+    root: str,
+    spec: TableSpec,
+    path: str | list[str],
+    *,
+    overwrite: bool = True,
+    **csv_options,
+) -> DataFrame:
+    """Bulk-load CSV files by position into the catalog table of ``spec``.
+
+    Creates the table under ``root`` if it is missing, reads the files with
+    ``read_csv_files`` (``sep``, ``header_lines``, ``date_format``,
+    ``timestamp_format``, ``encoding``, ``multi_line``), and replaces the
+    rows safely (``overwrite``) or appends them by name.  A malformed record
+    fails the load and leaves the table's rows as they were.
+    """
+    create_tables(spark, database, root, [spec])
+    table = qualified(database, spec.name)
+    rows = read_csv_files(spark, path, spec.schema, **csv_options)
+    load_table(spark, table, rows, overwrite=overwrite)
+    return spark.table(table)

@@ -70,3 +70,24 @@ def test_load_table_append_overwrite_and_count_check(spark, tmp_dir):
     load_table(spark, "load_db.item", spark.sql("SELECT 30 AS item_code, 'Agave' AS item_name"), overwrite=True)
     assert [tuple(r) for r in spark.table("load_db.item").collect()] == [(30, "Agave")]
     assert check_row_counts(spark, ["load_db.item"]).first().n_rows == 1
+
+
+def test_stage_csv_files_loads_and_survives_a_bad_file(spark, tmp_dir):
+    import os
+
+    from sheaf.schema import STAGE_FLAG
+    from sheaf.tables.catalog import stage_csv_files
+
+    os.makedirs(f"{tmp_dir}/good")
+    with open(f"{tmp_dir}/good/flags.csv", "w") as f:
+        f.write('flag,description\nA,Reported\nF,"Estimated, ""rough"""\n')
+    table = stage_csv_files(spark, "stage_db", f"{tmp_dir}/cat", STAGE_FLAG, f"{tmp_dir}/good")
+    assert sorted(map(tuple, table.collect())) == [("A", "Reported"), ("F", 'Estimated, "rough"')]
+    stage_csv_files(spark, "stage_db", f"{tmp_dir}/cat", STAGE_FLAG, f"{tmp_dir}/good", overwrite=False)
+    assert spark.table("stage_db.stage_flag").count() == 4
+    os.makedirs(f"{tmp_dir}/bad")
+    with open(f"{tmp_dir}/bad/flags.csv", "w") as f:
+        f.write("flag,description\nA,Reported,extra\n")
+    with pytest.raises(Exception):
+        stage_csv_files(spark, "stage_db", f"{tmp_dir}/cat", STAGE_FLAG, f"{tmp_dir}/bad")
+    assert spark.table("stage_db.stage_flag").count() == 4
