@@ -252,24 +252,29 @@ def csv_sink_chem_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_temperature_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The target country's yearly temperature dimension, stored and read back."""
     dim = temperature_dim(_staged_temperature(spark, source_dir))
     return _store(spark, "temperature", dim)
 
 
 def build_chem_index_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct chemical index points with their keys, stored and read back."""
     dim = chem_index_dim(_staged_chemical(spark, source_dir))
     return _store(spark, "agri_chem_prod_index", dim)
 
 
 def build_item_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct item codes and names over every area, stored and read back."""
     return _store(spark, "item", _item(spark, source_dir))
 
 
 def build_element_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct elements with their unit when unambiguous, stored and read back."""
     return _store(spark, "element", element_dim(_crop(spark, source_dir)))
 
 
 def build_flag_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct flag definitions, stored and read back."""
     return _store(spark, "flag", flag_dim(_staged_flags(spark, source_dir)))
 
 
@@ -310,14 +315,17 @@ def gate_staging_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gate_dimension_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the five dimensions; raises if one is empty."""
     return count_gate(spark, _dimensions(spark, source_dir), "dimension gate")
 
 
 def gate_fact_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of the fact; raises if it is empty."""
     return count_gate(spark, {"crop_production": _fact_rows(spark, source_dir)}, "fact gate")
 
 
 def check_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unique, non-NULL keys of the five dimensions and the fact."""
     tables = _dimensions(spark, source_dir)
     tables["crop_production"] = crop_fact(
         _crop(spark, source_dir), tables["temperature"], tables["agri_chem_prod_index"]
@@ -326,14 +334,17 @@ def check_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_year_unique_for_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """At most one row per year in the two yearly dimensions."""
     return year_lookup_checks(_temperature(spark, source_dir), _chem_index(spark, source_dir))
 
 
 def check_fact_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs in the fact's four required columns."""
     return fact_not_null_checks(_fact(spark, source_dir))
 
 
 def check_fact_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact references with no matching dimension key."""
     tables = _dimensions(spark, source_dir)
     tables["crop_production"] = _fact_rows(
         spark, source_dir, tables["temperature"], tables["agri_chem_prod_index"]
@@ -429,60 +440,73 @@ def _denormalized(spark, source_dir, first_year, last_year) -> DataFrame:
 
 
 def production_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly production of the target area and its change from the year before."""
     return analytics.production_trend(_fact_rows(spark, source_dir))
 
 
 def production_trend_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly production and its change for every area at once."""
     return analytics.production_trend_by_area(_crop(spark, source_dir).distinct())
 
 
 def top_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most produced items of the target area."""
     return analytics.top_items(_fact_rows(spark, source_dir), _item(spark, source_dir))
 
 
 def top_items_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five most produced items of every area."""
     return analytics.top_items_by_area(_crop(spark, source_dir).distinct())
 
 
 def top_items_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each year's five leading items with their rank a year earlier."""
     return analytics.top_items_by_year(_fact_rows(spark, source_dir), _item(spark, source_dir))
 
 
 def production_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of yearly production with temperature and the chemical index."""
     temperature, index = _temperature(spark, source_dir), _chem_index(spark, source_dir)
     fact = _fact_rows(spark, source_dir, temperature, index)
     return analytics.production_correlation(fact, temperature, index)
 
 
 def production_correlation_by_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same correlations per item."""
     temperature, index = _temperature(spark, source_dir), _chem_index(spark, source_dir)
     fact = _fact_rows(spark, source_dir, temperature, index)
     return analytics.production_correlation(fact, temperature, index, by=("item_code",))
 
 
 def production_climate_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares fit of yearly production on temperature and the index."""
     temperature, index = _temperature(spark, source_dir), _chem_index(spark, source_dir)
     fact = _fact_rows(spark, source_dir, temperature, index)
     return analytics.production_climate_regression(fact, temperature, index)
 
 
 def trend_slope_by_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares yearly growth of each item's production."""
     return analytics.trend_slope_by_item(_fact_rows(spark, source_dir))
 
 
 def fact_years_missing_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fact year, rows without a temperature or index key."""
     return analytics.years_missing_dimensions(_fact_rows(spark, source_dir))
 
 
 def yearly_item_element_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, item and element: total, rows and NULL values."""
     return analytics.yearly_item_element_totals(_fact_rows(spark, source_dir))
 
 
 def chem_index_history_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Index years marked as historical or forecast."""
     return analytics.chem_index_history_split(_chem_index(spark, source_dir))
 
 
 def area_temperature_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per area, correlation of production with its own country's temperature."""
     return analytics.area_temperature_correlation(
         _crop(spark, source_dir), _staged_temperature(spark, source_dir)
     )
@@ -510,6 +534,7 @@ def lagged_index_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def temperature_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly mean temperature and summed uncertainty of every country."""
     return analytics.temperature_by_country_year(_staged_temperature(spark, source_dir))
 
 
@@ -517,16 +542,19 @@ def temperature_by_country_year(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def element_unit_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Elements seen with more than one unit, with each unit's rows."""
     v = text_variants(_crop(spark, source_dir), ["element_code", "element"], "unit", skip_null_text=True)
     return v.select("element_code", "element", "unit", "n_rows")
 
 
 def list_item_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item codes seen with more than one name, with each name's rows."""
     v = text_variants(_crop(spark, source_dir), ["item_code"], "item")
     return v.select("item_code", "item", "n_rows", "n_names")
 
 
 def area_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Area codes seen with more than one spelling, with each spelling's rows."""
     v = text_variants(_crop(spark, source_dir), ["area_code"], "area")
     return v.select("area_code", "area", "n_rows")
 
@@ -546,12 +574,14 @@ def list_orphan_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_observation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observations reported more than once and whether the repeats agree."""
     return repeated_keys(
         _crop(spark, source_dir), ["area_code", "item_code", "element_code", "year"], "value"
     )
 
 
 def late_temperature_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country-months staged more than once and whether they disagree."""
     return repeated_keys(
         _staged_temperature(spark, source_dir),
         ["country", "dt"],
@@ -562,6 +592,7 @@ def late_temperature_corrections(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def crop_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL count of every crop observation column."""
     return null_profile(_crop(spark, source_dir))
 
 
