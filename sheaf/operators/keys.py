@@ -42,19 +42,18 @@ def with_ordered_ids(
     id_col: str,
     order_by: Sequence[str | Column],
     *,
-    start: int | Column = 0,
+    start: int = 0,
     step: int = 1,
     small: bool = False,
     first: bool = True,
 ) -> DataFrame:
     """``df`` with ``id_col`` (BIGINT) numbering rows in ``order_by`` order from ``start``.
 
-    ``start`` may be a Column over a one-row result (for example the current
-    maximum key plus one); it is evaluated once.  With ``first`` the key
-    column is placed before the others.
+    To continue an existing table, pass its largest key plus one as ``start``.
+    With ``first`` the key column is placed before the others.
     """
     columns = df.columns
-    start_col = start if isinstance(start, Column) else F.lit(start)
+    start_col = F.lit(start).cast("bigint")
     if small:
         rank = F.row_number().over(Window.orderBy(*_order(order_by))) - 1
         numbered = df.withColumn(id_col, (start_col + rank * step).cast("bigint"))
