@@ -22,7 +22,10 @@ def iso_to_utc(text: Column | str) -> Column:
     wall-clock time.  Text that is not a date-time gives NULL.  The result is
     computed from epoch microseconds, so the session time zone never enters.
     """
-    text = F.trim(_as_column(text))
+    # ISO 8601 allows hh:mm without seconds; Spark's parser needs them.
+    text = F.regexp_replace(
+        F.trim(_as_column(text)), r"([T ]\d{2}:\d{2})(?=[Zz+-]|\s|$)", "$1:00"
+    )
     # A string cast gives a zone-free epoch; a Python datetime literal would be zoned.
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     # With an explicit offset the cast to an instant does not consult the session zone.

@@ -36,11 +36,15 @@ def test_timestamps_do_not_depend_on_session_zone(spark, zone):
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
         df = spark.createDataFrame(
-            [("2022-03-08T11:45:10-05:00",), ("2016-01-13 11:08:27",), ("not a time",)], "s STRING"
+            [("2022-03-08T11:45:10-05:00",), ("2016-01-13 11:08:27",), ("not a time",),
+             ("2022-03-08T11:45Z",), ("2022-03-08T11:45:10.5+0530",), ("2022-03-08T11:45",)],
+            "s STRING",
         ).select(iso_to_utc("s").alias("t"))
         assert df.schema["t"].dataType.simpleString() == "timestamp_ntz"
         assert [r.t for r in df.collect()] == [
-            datetime.datetime(2022, 3, 8, 16, 45, 10), datetime.datetime(2016, 1, 13, 11, 8, 27), None]
+            datetime.datetime(2022, 3, 8, 16, 45, 10), datetime.datetime(2016, 1, 13, 11, 8, 27), None,
+            datetime.datetime(2022, 3, 8, 11, 45), datetime.datetime(2022, 3, 8, 6, 15, 10, 500000),
+            datetime.datetime(2022, 3, 8, 11, 45)]
         patterned = spark.createDataFrame([("08/03/2022 11:45",), ("31/02/2022 00:00",)], "s STRING")
         got = patterned.select(pattern_to_utc("s", "dd/MM/yyyy HH:mm").alias("t"))
         assert got.schema["t"].dataType.simpleString() == "timestamp_ntz"
