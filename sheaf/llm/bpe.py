@@ -211,7 +211,7 @@ class WordBpe:
 
 
 #: Characters encoded at a time; a longer text is encoded by itself, whole.
-_CHUNK = 16_000_000
+_CHUNK = 2_500_000
 
 
 def vocabulary(spark: SparkSession, path: str) -> WordBpe:
