@@ -178,7 +178,13 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             "passage-windows",
         )
         twice = materialize(
-            windows.groupBy("window").count().where("count > 1").select("window"), "passage-windows-repeated"
+            # Neighbouring seeds both show a window that holds them; only different places count.
+            windows.withColumn("place", F.xxhash64("id", "print", "begin"))
+            .groupBy("window")
+            .agg((F.min("place") != F.max("place")).alias("again"))
+            .where("again")
+            .select("window"),
+            "passage-windows-repeated",
         )
         found.append(
             windows.join(twice, "window", "left_semi").select(
