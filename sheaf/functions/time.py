@@ -7,6 +7,9 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A whole ISO 8601 date or date-time, with an optional zone designator.
+_ISO = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)?)?$"
+
 # ISO 8601 date-time that ends in a zone designator: Z, +hh, +hhmm or +hh:mm.
 _WITH_OFFSET = r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|z|[+-]\d{2}(:?\d{2})?)$"
 
@@ -23,8 +26,9 @@ def iso_to_utc(text: Column | str) -> Column:
     computed from epoch microseconds, so the session time zone never enters.
     """
     # ISO 8601 allows hh:mm without seconds; Spark's parser needs them.
+    whole = F.trim(_as_column(text))
     text = F.regexp_replace(
-        F.trim(_as_column(text)), r"([T ]\d{2}:\d{2})(?=[Zz+-]|\s|$)", "$1:00"
+        F.regexp_replace(F.when(whole.rlike(_ISO), whole), "z$", "Z"), r"([T ]\d{2}:\d{2})(?=[Zz+-]|\s|$)", "$1:00"
     )
     # A string cast gives a zone-free epoch; a Python datetime literal would be zoned.
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

@@ -61,7 +61,8 @@ def repeated_keys(
     min_<prefix>, max_<prefix>``.  Whole rows compare with NULLs equal; a
     NULL value counts as one distinct value.
     """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Dealt out by key once; both groupings below then find their rows together.
+    distinct_rows = df.repartition(*key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = distinct_rows.groupBy(*key).agg(
         F.sum("_n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.operators.joins import DEFAULT_BROADCAST_ROWS, replicate
+from sheaf.operators.joins import DEFAULT_BROADCAST_BYTES, replicate
 from sheaf.schema import REPORT
 
 
@@ -82,7 +82,7 @@ def foreign_keys(
     table: str,
     df: DataFrame,
     references: Iterable[tuple[str, DataFrame, str]],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Non-NULL references with no matching key in their dimension, one row per reference.
 
@@ -96,7 +96,7 @@ def foreign_keys(
         keys = dim.select(F.col(dim_col).alias(f"_pk{i}")).where(F.col(f"_pk{i}").isNotNull())
         keys = keys.distinct().withColumn(f"_hit{i}", F.lit(True))
         joined = joined.join(
-            replicate(keys, max_broadcast_rows), F.col(f"_fk{i}") == F.col(f"_pk{i}"), "left"
+            replicate(keys, max_broadcast_bytes), F.col(f"_fk{i}") == F.col(f"_pk{i}"), "left"
         )
     counts = joined.agg(
         F.count(F.lit(1)).alias("n"),

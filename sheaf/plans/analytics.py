@@ -99,8 +99,17 @@ def production_correlation(
     element_code: int = PRODUCTION,
     by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Pearson's r of yearly totals with temperature and with the index, overall or per ``by``."""
-    joined = _yearly_with_dimensions(fact, temperature, chem_index, element_code, by)
+    """Pearson's r of yearly totals with temperature and with the index, overall or per ``by``.
+
+    Each dimension meets the totals by itself, so a year that one of them holds
+    twice does not count twice for the other.
+    """
+    per_year = totals(_element(fact, element_code), [*by, "year"])
+    temps = temperature.select("year", "average_temperature")
+    index = chem_index.select("year", F.col("value").alias("index_value"))
+    joined = lookup_join(per_year, temps, "year").unionByName(
+        lookup_join(per_year, index, "year"), allowMissingColumns=True
+    )
     grouped = joined.groupBy(*by) if by else joined.groupBy()
     return grouped.agg(
         pearson("total", "average_temperature").alias("corr_temperature"),
@@ -220,33 +229,30 @@ def temperature_by_country_year(stage_temperature: DataFrame) -> DataFrame:
     )
 
 
-def _name_key(c):
-    return F.lower(F.trim(c))
-
-
 def area_temperature_correlation(
-    crop: DataFrame, stage_temperature: DataFrame, element_code: int = PRODUCTION
+    crop: DataFrame,
+    stage_temperature: DataFrame,
+    area_countries: DataFrame,
+    element_code: int = PRODUCTION,
 ) -> DataFrame:
     """Per area, Pearson's r of its yearly production with its own country's yearly temperature.
 
-    An area's country is the temperature country whose name equals one of the
-    area's spellings after trimming and case folding.  Both sides are reduced
-    to one row per (name, year) before they meet.
+    ``area_countries`` names each area's country as the temperatures spell it.  Every area
+    is returned; without a country or common years, with NULL and 0.
     """
-    distinct = crop.where(F.col("element_code") == F.lit(element_code)).distinct()
-    per_year = totals(distinct, ["area_code", "year"])
-    names = crop.select("area_code", _name_key(F.col("area")).alias("name_key")).distinct()
-    temps = temperature_by_country_year(stage_temperature).select(
-        _name_key(F.col("country")).alias("name_key"), "year", "mean_temperature"
-    )
-    temps = temps.groupBy("name_key", "year").agg(F.avg("mean_temperature").alias("temperature"))
-    matched = per_year.join(names, "area_code").join(temps, ["name_key", "year"])
-    per_area_year = matched.groupBy("area_code", "year").agg(
-        F.first("total").alias("total"), F.avg("temperature").alias("temperature")
-    )
-    return per_area_year.groupBy("area_code").agg(
-        pearson("total", "temperature").alias("corr_temperature"),
-        pair_count("total", "temperature").cast("bigint").alias("n_years"),
+    produced = crop.where(F.col("element_code") == F.lit(element_code)).distinct()
+    per_year = totals(produced, ["area_code", "year"])
+    years = crop.select("area_code").distinct().join(per_year, "area_code", "left")
+    temps = temperature_by_country_year(stage_temperature).select("country", "year", "mean_temperature")
+    countries = area_countries.select(F.col("area_code").cast("int"), "country")
+    return (
+        years.join(countries, "area_code", "left")
+        .join(temps, ["country", "year"], "left")
+        .groupBy("area_code")
+        .agg(
+            pearson("total", "mean_temperature").alias("corr_temperature"),
+            pair_count("total", "mean_temperature").cast("bigint").alias("n_years"),
+        )
     )
 
 
@@ -263,7 +269,8 @@ def yield_consistency(crop: DataFrame, tolerance: float = 0.01) -> DataFrame:
     disagreeing revisions make the observation ambiguous and it is skipped),
     which is ``min == max``.  The implied yield is production (tonnes) over
     area (ha), in the reported yield's unit.  Rows whose relative difference
-    exceeds ``tolerance`` are returned.  One aggregation with map-side
+    exceeds ``tolerance`` are returned, and those with a yield but no production
+    (``rel_diff`` NULL).  One aggregation with map-side
     combining; no distinct aggregate, so no row expansion.
     """
     rows = crop.where(F.col("element_code").isin(AREA_HARVESTED, YIELD, PRODUCTION))
@@ -295,7 +302,9 @@ def yield_consistency(crop: DataFrame, tolerance: float = 0.01) -> DataFrame:
         F.when(F.col("implied_yield") != 0,
                F.abs(F.col("reported_yield") - F.col("implied_yield")) / F.col("implied_yield")),
     )
-    return checked.where(F.col("rel_diff") > tolerance)
+    return checked.where(
+        (F.col("rel_diff") > tolerance) | ((F.col("implied_yield") == 0) & (F.col("reported_yield") > 0))
+    )
 
 
 def flag_mix_by_year(fact: DataFrame, flag: DataFrame) -> DataFrame:

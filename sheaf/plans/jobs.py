@@ -36,7 +36,7 @@ from sheaf.plans.refresh import (
 )
 from sheaf.plans.staging import stage_chemical, stage_flags, stage_temperature
 from sheaf.schema import ALL_TABLES, SPECS
-from sheaf.session import materialize, scratch_path, spread
+from sheaf.session import materialize, scratch_path
 from sheaf.sources import read_raw
 from sheaf.sources.csv_files import read_csv_files, write_csv
 from sheaf.sources.csv_lines import (
@@ -73,7 +73,7 @@ def _crop(spark, source_dir) -> DataFrame:
 
 
 def _lines(spark, source_dir, name) -> DataFrame:
-    return spread(read_raw(spark, source_dir, name))
+    return read_raw(spark, source_dir, name)
 
 
 def _parsed_temperature(spark, source_dir) -> DataFrame:
@@ -374,16 +374,14 @@ def publish_all_tables_atomically(spark: SparkSession, source_dir: str) -> DataF
 
 
 def create_and_scan_tables(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
-    """Create the ten typed catalog tables when missing, refresh them, and scan them by name.
+    """Create the ten typed catalog tables when missing and scan them all by name.
 
-    Existing tables keep their schema; after the refresh each table's rows are
-    its published contents, so the scanned counts equal the refresh's gates.
+    Existing tables keep their rows and schema.  Without ``database``, the tables
+    are created in a fresh one and are empty.
     """
     root = scratch_path(spark, "catalog")
     database = database or f"sheaf_{root.rsplit('-', 1)[-1][:12]}"
     names = create_tables(spark, database, root, ALL_TABLES)
-    warehouse = Warehouse(spark, f"{root}/warehouse")
-    refresh_star_schema(spark, warehouse, raw_inputs(spark, source_dir), database=database)
     return scan_tables(spark, database, names)
 
 
@@ -508,7 +506,9 @@ def chem_index_history_split(spark: SparkSession, source_dir: str) -> DataFrame:
 def area_temperature_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per area, correlation of production with its own country's temperature."""
     return analytics.area_temperature_correlation(
-        _crop(spark, source_dir), _staged_temperature(spark, source_dir)
+        _crop(spark, source_dir),
+        _staged_temperature(spark, source_dir),
+        read_raw(spark, source_dir, "area_countries"),
     )
 
 
@@ -608,8 +608,8 @@ def approx_distinct_items_by_area(spark: SparkSession, source_dir: str) -> DataF
 def approx_value_quantiles_by_element(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of values per element, from quantile sketches."""
     q = F.percentile_approx("value", [0.5, 0.9, 0.99], 10000)
-    agg = _crop(spark, source_dir).where(F.col("value").isNotNull()).groupBy("element_code").agg(
-        F.count(F.lit(1)).alias("n_values"), q.alias("_q")
+    agg = _crop(spark, source_dir).groupBy("element_code").agg(
+        F.count("value").alias("n_values"), q.alias("_q")
     )
     return agg.select(
         "element_code",

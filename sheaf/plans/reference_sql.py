@@ -634,7 +634,8 @@ checked AS (
 SELECT *, CASE WHEN implied_yield <> 0 THEN abs(reported_yield - implied_yield) / implied_yield END
        AS rel_diff
 FROM checked
-WHERE CASE WHEN implied_yield <> 0 THEN abs(reported_yield - implied_yield) / implied_yield END > 0.01
+WHERE CASE WHEN implied_yield <> 0 THEN abs(reported_yield - implied_yield) / implied_yield > 0.01
+           ELSE reported_yield > 0 END
 """
 
 FLAG_MIX_BY_YEAR = _with(

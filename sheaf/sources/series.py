@@ -110,7 +110,7 @@ def extract_series(records: DataFrame, name: str = DEFAULT_SERIES_NAME) -> DataF
     """The chemical-index staging rows of the series called exactly ``name``.
 
     One row per pair, repeats kept.  ``year`` is the period as an integer; a
-    period that is not one fails the job.  ``last_updated`` is the UTC instant.
+    period that is not one, or a value that is not a number, fails the job.  ``last_updated`` is the UTC instant.
     """
     chosen = records.where(F.col("series_id").isNotNull() & (F.col("name") == F.lit(name)))
     points = chosen.select("*", F.explode("data").alias("pair"))
@@ -118,6 +118,10 @@ def extract_series(records: DataFrame, name: str = DEFAULT_SERIES_NAME) -> DataF
     year = period.try_cast("int")
     message = F.concat(F.lit("period is not a year: "), F.coalesce(period, F.lit("NULL")))
     checked_year = F.when(year.isNull(), F.raise_error(message)).otherwise(year)
+    text = F.get("pair", 1)
+    value = text.try_cast("double")
+    not_a_number = F.concat(F.lit("value is not a number: "), text)
+    checked_value = F.when(text.isNotNull() & value.isNull(), F.raise_error(not_a_number)).otherwise(value)
     out = points.select(
         "series_id",
         "name",
@@ -131,7 +135,7 @@ def extract_series(records: DataFrame, name: str = DEFAULT_SERIES_NAME) -> DataF
         F.col("last_historical_period").try_cast("int").alias("last_historical_period"),
         iso_to_utc("last_updated").alias("last_updated"),
         checked_year.cast("int").alias("year"),
-        F.get("pair", 1).try_cast("double").alias("value"),
+        checked_value.alias("value"),
     )
     return out.select(*STAGE_AGRI_CHEMICAL.columns)
 

@@ -133,9 +133,12 @@ class Warehouse:
     # -- publishing --------------------------------------------------------
     def _manifest(self) -> dict:
         seqs = self._list_manifests()
-        if not seqs:
+        return self._manifest_at(seqs[-1] if seqs else 0)
+
+    def _manifest_at(self, seq: int) -> dict:
+        if not seq:
             return {"tables": {}, "schemas": {}}
-        return json.loads(self._read_text(f"{self.root}/{_MANIFESTS}/{seqs[-1]:012d}.json"))
+        return json.loads(self._read_text(f"{self.root}/{_MANIFESTS}/{seq:012d}.json"))
 
     def published(self) -> dict[str, str]:
         """Table -> folder of the newest manifest (empty before the first publish)."""
@@ -143,7 +146,18 @@ class Warehouse:
 
     def publish(self, tables: Mapping[str, str], run_id: str | None = None) -> int:
         """Make ``tables`` (name -> folder) current together; returns the manifest number."""
-        manifest = self._manifest()
+        while True:
+            # Contents and number come from one reading: if another writer publishes in
+            # between, the number is taken, and its tables are read before the next try.
+            seqs = self._list_manifests()
+            try:
+                return self._publish_after(seqs[-1] if seqs else 0, tables, run_id)
+            except PublishConflict:
+                if self._list_manifests() == seqs:
+                    raise
+
+    def _publish_after(self, last: int, tables: Mapping[str, str], run_id: str | None) -> int:
+        manifest = self._manifest_at(last)
         current, schemas = dict(manifest["tables"]), dict(manifest.get("schemas", {}))
         current.update(tables)
         for name, path in tables.items():
@@ -151,8 +165,7 @@ class Warehouse:
                 schemas[name] = self._schemas[path]
             else:
                 schemas.pop(name, None)
-        seqs = self._list_manifests()
-        seq = (seqs[-1] + 1) if seqs else 1
+        seq = last + 1
         body = json.dumps(
             {"seq": seq, "run_id": run_id, "tables": current, "schemas": schemas}, sort_keys=True
         )

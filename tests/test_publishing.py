@@ -17,9 +17,9 @@ def test_lookup_broadcasts_only_under_the_limit(spark):
     try:
         fact = spark.range(1000).selectExpr("id % 10 AS k", "id AS v")
         dim = spark.range(10).selectExpr("id AS k", "id * 2 AS w")
-        assert "BroadcastHashJoin" in _plan(lookup_join(fact, dim, "k", max_rows=10))
-        assert "BroadcastHashJoin" not in _plan(lookup_join(fact, dim, "k", max_rows=9))
-        assert lookup_join(fact, dim, "k", max_rows=9).count() == 1000
+        assert "BroadcastHashJoin" in _plan(lookup_join(fact, dim, "k", max_bytes=10_000))
+        assert "BroadcastHashJoin" not in _plan(lookup_join(fact, dim, "k", max_bytes=9))
+        assert lookup_join(fact, dim, "k", max_bytes=9).count() == 1000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
