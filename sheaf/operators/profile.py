@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -80,3 +80,32 @@ def repeated_keys(
         f"min_{prefix}",
         f"max_{prefix}",
     )
+
+
+def compare_releases(old: DataFrame, new: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """Keys that a new release adds, removes or changes, with their distinct values in each.
+
+    Values are listed in ascending order, NULL as one value at the end; the list of a
+    release without the key is empty.  Both releases are reduced to distinct values
+    before they meet in one grouping, so repeated rows never gather.
+    """
+    rows = old.select(*key, value, F.lit(True).alias("_old")).unionByName(
+        new.select(*key, value, F.lit(False).alias("_old"))
+    )
+
+    def listed(side: Column) -> Column:
+        values = F.sort_array(F.collect_set(F.when(side, F.col(value))))
+        missing = F.max(side & F.col(value).isNull())
+        return F.when(missing, F.concat(values, F.array(F.lit(None)))).otherwise(values)
+
+    lists = rows.distinct().groupBy(*key).agg(
+        listed(F.col("_old")).alias("old_values"), listed(~F.col("_old")).alias("new_values")
+    )
+    change = (
+        F.when(F.size("old_values") == 0, "added")
+        .when(F.size("new_values") == 0, "removed")
+        .otherwise("changed")
+    )
+    return lists.where(F.col("old_values") != F.col("new_values")).select(
+        *key, change.alias("change"), "old_values", "new_values"
+    )

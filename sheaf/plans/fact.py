@@ -66,6 +66,41 @@ def crop_fact(
     return keyed.select(*CROP_PRODUCTION.columns)
 
 
+ALL_AREAS_ORDER = [
+    "area_code",
+    "year",
+    "item_code",
+    "element_code",
+    "value",
+    "flag_code",
+    "note",
+    "chem_production_id",
+    "temperature_id",
+]
+
+
+def all_areas_fact(
+    crop: DataFrame, temperature: DataFrame, chem_index: DataFrame, area_countries: DataFrame
+) -> DataFrame:
+    """The crop production fact of every area, each with its own country's yearly temperature.
+
+    ``temperature`` holds ``temperature_id, country, year`` for all countries.  An area
+    without a country, or a year without a temperature, keeps its rows with a NULL key.
+    Rows are made distinct with their ``note``, numbered, and the note is dropped.
+    """
+    countries = area_countries.select(F.col("area_code").cast("int").alias("area_code"), "country")
+    temp_keys = temperature.select("country", "year", "temperature_id")
+    chem_keys = chem_index.select("year", F.col("production_id").alias("chem_production_id"))
+    with_country = lookup_join(crop, countries, "area_code")
+    joined = lookup_join(lookup_join(with_country, temp_keys, ["country", "year"]), chem_keys, "year")
+    distinct = joined.select(*ALL_AREAS_ORDER).distinct()
+    keyed = with_ordered_ids(distinct, "crop_production_id", ALL_AREAS_ORDER)
+    return keyed.select(
+        "crop_production_id", "area_code", "item_code", "element_code", "year", "value", "flag_code",
+        "chem_production_id", "temperature_id",
+    )
+
+
 def append_to_fact(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch rows numbered after the existing table's largest key.
 

@@ -23,7 +23,7 @@ from sheaf.plans.dimensions import (
     item_dim,
     temperature_dim,
 )
-from sheaf.plans.fact import append_to_fact, crop_fact
+from sheaf.plans.fact import all_areas_fact, append_to_fact, crop_fact
 from sheaf.plans.refresh import (
     RawInputs,
     count_gate,
@@ -283,6 +283,20 @@ def build_crop_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark, "crop_production", _fact(spark, source_dir))
 
 
+def build_all_areas_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact of every area, with the temperature dimension of all countries, stored and read back."""
+    yearly = analytics.temperature_by_country_year(_staged_temperature(spark, source_dir))
+    keyed = with_ordered_ids(yearly.where("year > 1960"), "temperature_id", ["country", "year"])
+    temperature = _store(spark, "temperature_all_countries", keyed)
+    fact = all_areas_fact(
+        _crop(spark, source_dir),
+        temperature,
+        _chem_index(spark, source_dir),
+        read_raw(spark, source_dir, "area_countries"),
+    )
+    return _store(spark, "crop_production_all_areas", fact)
+
+
 def number_all_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every crop row of all areas with a dense, repeatable ``row_id``."""
     order = [

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheaf.functions.time import iso_to_utc
+from sheaf.operators.profile import compare_releases
 from sheaf.plans import analytics, jobs
+from sheaf.plans.fact import all_areas_fact
 from sheaf.sources.csv_lines import CsvField
 from sheaf.tables.warehouse import Warehouse
 
@@ -84,3 +86,26 @@ def test_publishes_in_between_are_kept(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(Warehouse, "_manifest_at", slow)
     first.publish({"u": "new"})
     assert first.published() == {"t": "new", "u": "new"}
+
+
+def test_releases(spark):
+    old = spark.createDataFrame([(1, 2.0), (1, 1.0), (1, 1.0), (2, None), (3, 5.0), (4, None)], "k int, v double")
+    new = spark.createDataFrame([(1, 1.0), (1, 2.0), (2, None), (2, 3.0), (5, None)], "k int, v double")
+    found = {r.k: (r.change, r.old_values, r.new_values) for r in compare_releases(old, new, ["k"], "v").collect()}
+    assert found == {
+        2: ("changed", [None], [3.0, None]), 3: ("removed", [5.0], []), 4: ("removed", [None], []), 5: ("added", [], [None])
+    }
+
+
+def test_fact_of_all_areas(spark):
+    schema = "area_code int, item_code int, element_code int, year int, value double, flag_code string, note string"
+    crop = spark.createDataFrame(
+        [(2, 1, 51, 2000, 1.0, None, None), (2, 1, 51, 2000, 1.0, None, None), (2, 1, 51, 2000, 1.0, None, "n"),
+         (1, 1, 51, 2001, 2.0, "F", None)], schema)
+    temps = spark.createDataFrame([(7, "Up", 2000), (8, "Up", 2001)], "temperature_id long, country string, year int")
+    index = spark.createDataFrame([(3, 2001)], "production_id long, year int")
+    countries = spark.createDataFrame([(2, "Up"), (9, None)], "area_code long, country string")
+    found = all_areas_fact(crop, temps, index, countries).orderBy("crop_production_id").collect()
+    assert [(r[0], r.area_code, r.chem_production_id, r.temperature_id) for r in found] == [
+        (0, 1, 3, None), (1, 2, None, 7), (2, 2, None, 7)
+    ]
