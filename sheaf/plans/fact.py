@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sheaf.operators.joins import lookup_join
 from sheaf.operators.keys import with_ordered_ids
 from sheaf.schema import CROP_PRODUCTION
+from sheaf.tables.warehouse import Warehouse
 
 DEFAULT_AREA = "Republic of Calvera"
 
@@ -33,6 +34,19 @@ FACT_ORDER = [
 ]
 
 
+def fact_observations(
+    crop: DataFrame, temperature: DataFrame, chem_index: DataFrame, area: str = DEFAULT_AREA
+) -> DataFrame:
+    """Distinct observations of ``area`` with the keys of their year and their ``note``, not yet numbered."""
+    rows = crop.where(F.col("area") == F.lit(area)).select(
+        "item_code", "element_code", "year", "value", "flag_code", "note"
+    )
+    temp_keys = temperature.select("year", "temperature_id")
+    chem_keys = chem_index.select("year", F.col("production_id").alias("chem_production_id"))
+    joined = lookup_join(lookup_join(rows, chem_keys, "year"), temp_keys, "year")
+    return joined.select(*_DISTINCT).distinct()
+
+
 def crop_fact(
     crop: DataFrame,
     temperature: DataFrame,
@@ -53,13 +67,7 @@ def crop_fact(
     With ``with_ids=False`` the rows are the same but ``crop_production_id``
     is not computed: analyses that never read the key skip the global sort.
     """
-    rows = crop.where(F.col("area") == F.lit(area)).select(
-        "item_code", "element_code", "year", "value", "flag_code", "note"
-    )
-    temp_keys = temperature.select("year", "temperature_id")
-    chem_keys = chem_index.select("year", F.col("production_id").alias("chem_production_id"))
-    joined = lookup_join(lookup_join(rows, chem_keys, "year"), temp_keys, "year")
-    distinct = joined.select(*_DISTINCT).distinct()
+    distinct = fact_observations(crop, temperature, chem_index, area)
     if not with_ids:
         return distinct.select(*[c for c in CROP_PRODUCTION.columns if c != "crop_production_id"])
     keyed = with_ordered_ids(distinct, "crop_production_id", FACT_ORDER)
@@ -114,3 +122,28 @@ def append_to_fact(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return with_ordered_ids(batch, "crop_production_id", order, start=start).select(
         *CROP_PRODUCTION.columns
     )
+
+
+def merge_delivery(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
+    """The stored fact after adding the ``observations`` it lacks (see ``fact_observations``).
+
+    Known rows keep their keys and their files; new ones are numbered after the largest key
+    and stored beside them.  The table, ``crop_production_noted``, keeps the notes, without
+    which two observations could not be told apart.  A merge that fails adds nothing.
+    """
+    table = "crop_production_noted"
+    folders = warehouse.published().get(table, [])
+    new, start = observations, 0
+    if folders:
+        known = warehouse.read(table)
+        start = known.agg(F.max("crop_production_id")).first()[0] + 1
+        same = [observations[c].eqNullSafe(known[c]) for c in _DISTINCT]
+        new = observations.join(known, same, "left_anti")
+    numbered = with_ordered_ids(new, "crop_production_id", FACT_ORDER, start=start)
+    if not numbered.isEmpty():
+        with warehouse.running() as run:
+            path = warehouse.write(run, table, numbered, CROP_PRODUCTION.sort_by, (), CROP_PRODUCTION.distribute_by)
+        warehouse.publish_added(table, path, folders, run_id=run)
+    elif not folders:
+        return numbered.select(*CROP_PRODUCTION.columns)
+    return warehouse.read(table).select(*CROP_PRODUCTION.columns)

@@ -1,9 +1,10 @@
 """Jobs over a source folder: each takes ``(spark, source_dir)`` and returns a DataFrame.
 
 ``source_dir`` holds the raw inputs (see ``sheaf.sources.read_raw``).  Jobs
-that store tables write them under the session's shared work folder
-(``spark.checkpoint.dir``), into a fresh versioned warehouse, and return the
-stored rows read back.
+that store tables write them into one versioned warehouse under the session's
+shared work folder (``spark.checkpoint.dir``), where they replace the table's
+previous contents, and return the stored rows read back.  With ``crop_files``,
+jobs bulk-load the crop rows from that folder of CSV files.
 """
 
 from __future__ import annotations
@@ -34,9 +35,9 @@ from sheaf.plans.refresh import (
     staging_frames,
     year_lookup_checks,
 )
-from sheaf.plans.staging import stage_chemical, stage_flags, stage_temperature
+from sheaf.plans.staging import stage_chemical, stage_crop_files, stage_flags, stage_temperature
 from sheaf.schema import ALL_TABLES, SPECS
-from sheaf.session import materialize, scratch_path
+from sheaf.session import materialize, scratch_path, work_root
 from sheaf.sources import read_raw
 from sheaf.sources.csv_files import read_csv_files, write_csv
 from sheaf.sources.csv_lines import (
@@ -53,17 +54,17 @@ from sheaf.sources.series import (
     series_catalog,
 )
 from sheaf.tables.catalog import create_tables, insert_by_name, scan_tables
-from sheaf.tables.layout import write_bucketed, write_sorted
+from sheaf.tables.layout import pruning_report, write_bucketed, write_sorted
 from sheaf.tables.warehouse import Warehouse
 
 # ---------------------------------------------------------------- inputs
 
 
-def raw_inputs(spark: SparkSession, source_dir: str) -> RawInputs:
+def raw_inputs(spark: SparkSession, source_dir: str, crop_files: str | None = None) -> RawInputs:
     return RawInputs(
         temperature_lines=_lines(spark, source_dir, "temperature_csv"),
         flag_lines=read_raw(spark, source_dir, "flag_csv"),
-        crop_rows=read_raw(spark, source_dir, "crop_observations"),
+        crop_rows=stage_crop_files(spark, crop_files) if crop_files else _crop(spark, source_dir),
         series_lines=read_raw(spark, source_dir, "series_lines"),
     )
 
@@ -145,19 +146,24 @@ def _dimensions(spark, source_dir) -> dict[str, DataFrame]:
     }
 
 
+def shared_warehouse(spark: SparkSession) -> Warehouse:
+    """The warehouse that all jobs of this work folder publish into."""
+    return Warehouse(spark, f"{work_root(spark)}/sheaf/warehouse")
+
+
 def _store(spark: SparkSession, name: str, df: DataFrame, sort_by=()) -> DataFrame:
-    """Write ``df`` as table ``name`` of a fresh warehouse, publish it, read it back.
+    """Replace table ``name`` of the shared warehouse with ``df``; the stored rows.
 
     Tables of the schema get the layout their spec declares.
     """
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    run = warehouse.new_run()
-    if name in SPECS:
-        path = warehouse.write_spec(run, SPECS[name], df)
-    else:
-        path = warehouse.write(run, name, df, sort_by)
+    warehouse = shared_warehouse(spark)
+    with warehouse.running() as run:
+        if name in SPECS:
+            path = warehouse.write_spec(run, SPECS[name], df)
+        else:
+            path = warehouse.write(run, name, df, sort_by)
     warehouse.publish({name: path}, run_id=run)
-    return warehouse.read(name)
+    return warehouse.read_run(run, name)
 
 
 # ---------------------------------------------------------------- staging
@@ -180,28 +186,27 @@ def extract_chem_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_crop_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Crop production CSV files bulk-loaded by position into the crop staging table."""
-    rows = read_csv_files(spark, csv_dir, SPECS["stage_crop_production"].schema)
-    return _store(spark, "stage_crop_production", rows)
+    return _store(spark, "stage_crop_production", stage_crop_files(spark, csv_dir))
 
 
-def _load_staging(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _load_staging(spark: SparkSession, source_dir: str, crop_files: str | None) -> dict[str, DataFrame]:
     """Write the four staging tables and publish them together; the stored tables.
 
     A malformed line fails its load, and then nothing is published.
     """
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    run = warehouse.new_run()
-    frames = staging_frames(raw_inputs(spark, source_dir))
-    paths = {n: warehouse.write_spec(run, SPECS[n], df) for n, df in frames.items()}
+    warehouse = shared_warehouse(spark)
+    with warehouse.running() as run:
+        frames = staging_frames(raw_inputs(spark, source_dir, crop_files))
+        paths = {n: warehouse.write_spec(run, SPECS[n], df) for n, df in frames.items()}
     warehouse.publish(paths, run_id=run)
-    return {n: warehouse.read(n) for n in frames}
+    return {n: warehouse.read_run(run, n) for n in frames}
 
 
-def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_sources(spark: SparkSession, source_dir: str, crop_files: str | None = None) -> DataFrame:
     """Load all four sources, publish the staging tables together, report their row counts."""
     parts = [
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows")
-        for n, df in _load_staging(spark, source_dir).items()
+        for n, df in _load_staging(spark, source_dir, crop_files).items()
     ]
     return union_reports(parts)
 
@@ -219,11 +224,11 @@ def replace_invalid_utf8(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Malformed temperature and flag lines, stored in a quarantine table, with the reason."""
+    """Malformed temperature and flag lines with the reason; the quarantine table also keeps their bytes."""
     bad = quarantine_lines(
         _lines(spark, source_dir, "temperature_csv"), TEMPERATURE_FIELDS, "temperature_csv"
     ).unionByName(quarantine_lines(read_raw(spark, source_dir, "flag_csv"), FLAG_FIELDS, "flag_csv"))
-    return _store(spark, "quarantine_csv_lines", bad)
+    return _store(spark, "quarantine_csv_lines", bad).drop("raw")
 
 
 def parse_auto_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -245,7 +250,7 @@ def csv_sink_chem_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """The chemical index points written as CSV with a header, then read back."""
     path = scratch_path(spark, "chem-series-csv")
     write_csv(_staged_chemical(spark, source_dir), path)
-    return read_csv_files(spark, path, SPECS["stage_agri_chemical"].schema)
+    return read_csv_files(spark, path, SPECS["stage_agri_chemical"].schema, multi_line=True)
 
 
 # ---------------------------------------------------------------- dimensions and fact
@@ -320,12 +325,19 @@ def append_crop_batch(spark: SparkSession, table: str, batch: DataFrame) -> Data
     return spark.table(table)
 
 
+def fact_pruning_report(
+    spark: SparkSession, source_dir: str, first_year: int = 2000, last_year: int = 2010
+) -> DataFrame:
+    """Files, row groups and rows of the stored fact that a year range has to read, against all."""
+    return pruning_report(build_crop_fact(spark, source_dir), "year", first_year, last_year)
+
+
 # ---------------------------------------------------------------- checks and gates
 
 
-def gate_staging_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def gate_staging_counts(spark: SparkSession, source_dir: str, crop_files: str | None = None) -> DataFrame:
     """Row counts of the loaded staging tables; raises if one is empty."""
-    return count_gate(spark, _load_staging(spark, source_dir), "staging gate")
+    return count_gate(spark, _load_staging(spark, source_dir, crop_files), "staging gate")
 
 
 def gate_dimension_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,16 +378,17 @@ def check_fact_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_reference_checks(tables)
 
 
-def refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The full refresh into a fresh warehouse; returns the quality report."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    return refresh_star_schema(spark, warehouse, raw_inputs(spark, source_dir))
+def refresh(spark: SparkSession, source_dir: str, crop_files: str | None = None) -> DataFrame:
+    """The full refresh of the shared warehouse; returns the quality report."""
+    return refresh_star_schema(spark, shared_warehouse(spark), raw_inputs(spark, source_dir, crop_files))
 
 
-def publish_all_tables_atomically(spark: SparkSession, source_dir: str) -> DataFrame:
+def publish_all_tables_atomically(
+    spark: SparkSession, source_dir: str, crop_files: str | None = None
+) -> DataFrame:
     """Refresh, publishing all ten tables with one manifest; list what readers now see."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    refresh_star_schema(spark, warehouse, raw_inputs(spark, source_dir))
+    warehouse = shared_warehouse(spark)
+    refresh_star_schema(spark, warehouse, raw_inputs(spark, source_dir, crop_files))
     published = warehouse.published()
     parts = [
         warehouse.read(spec.name).agg(F.count(F.lit(1)).alias("n_rows")).select(

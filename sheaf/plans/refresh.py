@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheaf.functions.text import utf8_text
 from sheaf.operators.quality import (
     foreign_keys,
     gate,
@@ -34,18 +35,17 @@ from sheaf.plans.dimensions import (
     temperature_dim,
 )
 from sheaf.plans.fact import DEFAULT_AREA, crop_fact
-from sheaf.plans.staging import stage_chemical, stage_flags, stage_temperature
+from sheaf.plans.staging import stage_chemical, stage_crop_files, stage_flags, stage_temperature
 from sheaf.schema import (
     ALL_TABLES,
     CROP_PRODUCTION,
-    DIMENSION_TABLES,
     REPORT,
     SPECS,
     STAGE_CROP_PRODUCTION,
-    STAGING_TABLES,
     TableSpec,
 )
 from sheaf.sources.series import DEFAULT_SERIES_NAME
+from sheaf.sources.text_files import read_lines
 from sheaf.tables.catalog import point_tables_at
 from sheaf.tables.warehouse import Warehouse
 
@@ -62,12 +62,26 @@ class RefreshParams:
 
 @dataclass(frozen=True)
 class RawInputs:
-    """The four raw sources as DataFrames."""
+    """The four raw sources as DataFrames; line tables start with ``header_lines`` lines to skip."""
 
     temperature_lines: DataFrame
     flag_lines: DataFrame
     crop_rows: DataFrame
     series_lines: DataFrame
+    header_lines: int = 1
+
+
+def file_inputs(
+    spark: SparkSession, temperature: str, flags: str, crop: str, series: str, header_lines: int = 1
+) -> RawInputs:
+    """The four raw sources read from three folders (or files) of CSV and one of JSON Lines."""
+    return RawInputs(
+        temperature_lines=read_lines(spark, temperature, header_lines),
+        flag_lines=read_lines(spark, flags, header_lines),
+        crop_rows=stage_crop_files(spark, crop, header_lines),
+        series_lines=read_lines(spark, series).withColumn("line", utf8_text("raw")),
+        header_lines=0,
+    )
 
 
 class StopAfter(Exception):
@@ -86,8 +100,8 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def staging_frames(raw: RawInputs, params: RefreshParams = RefreshParams()) -> dict[str, DataFrame]:
     return {
-        "stage_temperature": stage_temperature(raw.temperature_lines),
-        "stage_flag": stage_flags(raw.flag_lines),
+        "stage_temperature": stage_temperature(raw.temperature_lines, raw.header_lines),
+        "stage_flag": stage_flags(raw.flag_lines, raw.header_lines),
         "stage_crop_production": conform(raw.crop_rows, STAGE_CROP_PRODUCTION),
         "stage_agri_chemical": stage_chemical(raw.series_lines, params.series_name),
     }
@@ -155,33 +169,33 @@ def refresh_star_schema(
     With ``database``, the catalog tables of that database are pointed at
     the published folders afterwards, so they can be read by name.
     """
-    run = warehouse.new_run()
-
-    def write_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        for name, df in frames.items():
-            warehouse.write_spec(run, SPECS[name], df)
-        return {name: warehouse.read_run(run, name) for name in frames}
-
-    staged = write_all(staging_frames(raw, params))
-    staging_report = count_gate(spark, staged, "staging gate")
-    if stop_after == "staging":
-        raise StopAfter("staging")
-
-    dims = write_all(dimension_frames(staged, params))
-    dimension_report = count_gate(spark, dims, "dimension gate")
-    if stop_after == "dimensions":
-        raise StopAfter("dimensions")
-
-    fact = crop_fact(
-        staged["stage_crop_production"], dims["temperature"], dims["agri_chem_prod_index"],
-        params.area,
-    )
-    tables = {**dims, **write_all({"crop_production": fact})}
-    fact_report = count_gate(spark, {"crop_production": tables["crop_production"]}, "fact gate")
-    if stop_after == "fact":
-        raise StopAfter("fact")
+    with warehouse.running() as run:
+
+        def write_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+            for name, df in frames.items():
+                warehouse.write_spec(run, SPECS[name], df)
+            return {name: warehouse.read_run(run, name) for name in frames}
+
+        staged = write_all(staging_frames(raw, params))
+        staging_report = count_gate(spark, staged, "staging gate")
+        if stop_after == "staging":
+            raise StopAfter("staging")
+
+        dims = write_all(dimension_frames(staged, params))
+        dimension_report = count_gate(spark, dims, "dimension gate")
+        if stop_after == "dimensions":
+            raise StopAfter("dimensions")
+
+        fact = crop_fact(
+            staged["stage_crop_production"], dims["temperature"], dims["agri_chem_prod_index"],
+            params.area,
+        )
+        tables = {**dims, **write_all({"crop_production": fact})}
+        fact_report = count_gate(spark, {"crop_production": tables["crop_production"]}, "fact gate")
+        if stop_after == "fact":
+            raise StopAfter("fact")
+        checks = gate_free_checks(spark, tables)
 
-    checks = gate_free_checks(spark, tables)
     locations = {name: warehouse.run_path(run, name) for name in [*staged, *tables]}
     warehouse.publish(locations, run_id=run)
     if database is not None:
@@ -199,8 +213,3 @@ def gate_free_checks(spark: SparkSession, tables: dict[str, DataFrame]) -> DataF
         ]
     )
     return spark.createDataFrame(report.collect(), REPORT)
-
-
-def published_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    names = [s.name for s in (*STAGING_TABLES, *DIMENSION_TABLES, CROP_PRODUCTION)]
-    return {n: warehouse.read(n) for n in names}

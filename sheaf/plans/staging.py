@@ -12,10 +12,11 @@ first malformed line when it runs (normally at the staging write).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheaf.schema import STAGE_CROP_PRODUCTION
 from sheaf.sources.csv_files import read_csv_files
-from sheaf.sources.csv_lines import FLAG_FIELDS, TEMPERATURE_FIELDS, CsvField, load_lines
+from sheaf.sources.csv_lines import FLAG_FIELDS, TEMPERATURE_FIELDS, load_lines
 from sheaf.sources.series import DEFAULT_SERIES_NAME, extract_series, parse_series_lines
 
 
@@ -30,17 +31,19 @@ def stage_flags(flag_lines: DataFrame, skip_lines: int = 1) -> DataFrame:
 
 
 def stage_crop_files(spark: SparkSession, path: str, header_lines: int = 1) -> DataFrame:
-    """Crop production CSV files bound by position to the crop staging schema."""
-    return read_csv_files(spark, path, STAGE_CROP_PRODUCTION.schema, header_lines=header_lines)
+    """Crop production CSV files, whose notes may hold line breaks, bound by position to the crop staging schema."""
+    return read_csv_files(
+        spark, path, STAGE_CROP_PRODUCTION.schema, header_lines=header_lines, multi_line=header_lines == 1
+    )
 
 
 def stage_chemical(series_lines: DataFrame, name: str = DEFAULT_SERIES_NAME) -> DataFrame:
-    """The named series flattened to the 13 chemical-index staging columns."""
-    return extract_series(parse_series_lines(series_lines), name)
-
-
-def crop_fields() -> tuple[CsvField, ...]:
-    """The crop staging columns as positional CSV fields (for line-table inputs)."""
-    return tuple(
-        CsvField(f.name, f.dataType.simpleString()) for f in STAGE_CROP_PRODUCTION.schema.fields
-    )
+    """The named series flattened to the 13 chemical-index staging columns.
+
+    Fails on a line that is not a JSON object; objects of other shapes are ignored.
+    """
+    line = F.col("line")
+    malformed = line.isNotNull() & F.json_object_keys(line).isNull()
+    message = F.concat(F.lit("malformed JSON line in "), F.coalesce("file_name", F.lit("?")))
+    checked = series_lines.withColumn("line", F.when(malformed, F.raise_error(message)).otherwise(line))
+    return extract_series(parse_series_lines(checked), name)

@@ -3,18 +3,24 @@
 ``read_csv_files`` is the Spark form of a warehouse ``COPY``: an explicit
 schema binds fields by position, the header lines of every file are skipped,
 dates and timestamps use Spark patterns, empty fields are NULL and a
-malformed record fails the job.  Files are read in parallel by the executors;
-``multi_line`` allows quoted line breaks at the price of one task per file,
-so writers should produce many files.
+malformed record fails the job.  In UTF-8 files, every byte that is not part of
+a valid sequence becomes ``?``.  Large files are split over many tasks, unless
+``multi_line`` allows line breaks in quoted fields: then a file is one task, so
+writers should produce many files of bounded size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sheaf.functions.text import drop_trailing_cr, utf8_text
 from sheaf.functions.time import iso_to_utc
+from sheaf.sources.text_files import read_lines
+
+#: Reads each byte as one character, so that the bytes of a field can be had back.
+_BYTES = "ISO-8859-1"
 
 
 def read_csv_files(
@@ -26,14 +32,12 @@ def read_csv_files(
     header_lines: int = 1,
     date_format: str = "yyyy-MM-dd",
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
-    multi_line: bool = True,
+    multi_line: bool = False,
     encoding: str = "UTF-8",
 ) -> DataFrame:
     """Read CSV files with ``schema`` by position, failing on a malformed record.
 
-    With ``header_lines`` above one, lines are read as text, numbered within
-    the first block of each file and dropped there, then parsed with
-    ``from_csv``; that path reads one line per record (no quoted line breaks).
+    With ``header_lines`` above one, each line is one record (no quoted line breaks).
     With ``timestamp_format="auto"``, timestamp columns are read as text and
     parsed from any ISO 8601 form into UTC (text without an offset is UTC).
     """
@@ -50,17 +54,26 @@ def read_csv_files(
         "dateFormat": date_format,
         "timestampFormat": timestamp_format,
         "timestampNTZFormat": timestamp_format,
-        "encoding": encoding,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     }
-    if header_lines <= 1:
-        return (
-            spark.read.schema(schema)
-            .options(header=header_lines == 1, multiLine=multi_line, **options)
-            .csv(path)
-        )
-    return _read_after_header_lines(spark, path, schema, header_lines, options)
+    if header_lines > 1:
+        if multi_line:
+            raise ValueError("files with several header lines hold one record per line")
+        return _read_after_header_lines(spark, path, schema, header_lines, encoding, options)
+    utf8 = encoding.upper() in ("UTF-8", "UTF8")
+    rows = (
+        spark.read.schema(schema)
+        .options(header=header_lines == 1, multiLine=multi_line, encoding=_BYTES if utf8 else encoding, **options)
+        .csv(path)
+    )
+    return _decoded(rows) if utf8 else rows
+
+
+def _decoded(rows: DataFrame) -> DataFrame:
+    """Text columns read byte by byte, decoded as UTF-8 with ``?`` for each invalid byte."""
+    text = [f.name for f in rows.schema if f.dataType == StringType()]
+    return rows.withColumns({c: utf8_text(F.encode(F.col(f"`{c}`"), _BYTES)) for c in text})
 
 
 def _read_auto_timestamps(spark: SparkSession, path, schema: StructType, **options) -> DataFrame:
@@ -83,37 +96,33 @@ def _read_auto_timestamps(spark: SparkSession, path, schema: StructType, **optio
 
 
 def _read_after_header_lines(
-    spark: SparkSession, path, schema: StructType, n: int, options: dict
+    spark: SparkSession, path, schema: StructType, n: int, encoding: str, options: dict
 ) -> DataFrame:
-    lines = spark.read.text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    # Header lines live at the start of a file, i.e. in the split that starts
-    # at byte 0; numbering only those splits bounds each window group by the
-    # split size.
-    first = lines.where(F.col("_block") == 0)
-    numbered = first.withColumn(
-        "_line", F.row_number().over(Window.partitionBy("_file").orderBy("_pos"))
-    ).where(F.col("_line") > n)
-    rest = lines.where(F.col("_block") > 0)
-    kept = numbered.select("value").unionByName(rest.select("value"))
-    csv_options = {k: v for k, v in options.items() if k not in ("encoding",)}
+    raw = F.col("raw")
+    text = utf8_text(raw) if encoding.upper() in ("UTF-8", "UTF8") else F.decode(raw, encoding)
+    lines = read_lines(spark, path, n).select(drop_trailing_cr(text).alias("value"))
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = kept.select(F.from_csv("value", ddl, csv_options).alias("r"))
-    return parsed.select("r.*")
+    return lines.select(F.from_csv("value", ddl, options).alias("r")).select("r.*")
 
 
 def write_csv(
-    df: DataFrame, path: str, *, sep: str = ",", mode: str = "overwrite", partition_by=()
+    df: DataFrame,
+    path: str,
+    *,
+    sep: str = ",",
+    mode: str = "overwrite",
+    partition_by=(),
+    encoding: str = "UTF-8",
+    max_rows: int = 1_000_000,
 ) -> None:
     """Write CSV files with one header line, quoting with doubled quotes, NULL as empty.
 
     Text is written byte for byte (no trimming); nested columns are written as
     JSON text; timestamps as ``yyyy-MM-dd HH:mm:ss``.  ``partition_by`` writes
     one sub-folder per value (the column itself is not written to the files).
+    Each partition of ``df`` is written as files of at most ``max_rows`` rows, so
+    the tasks that read them back grow with the data.  A character that
+    ``encoding`` lacks is written as ``?``.
     """
     flat = df.select(
         *[
@@ -129,6 +138,8 @@ def write_csv(
         .options(
             header=True,
             sep=sep,
+            encoding=encoding,
+            maxRecordsPerFile=max_rows,
             quote='"',
             escape='"',
             nullValue="",

@@ -81,7 +81,7 @@ def parse_lines(
     keep: Sequence[str] = ("file_name", "line_no"),
 ) -> DataFrame:
     """Parse every data line; adds the typed fields and ``reason`` (NULL when well formed)."""
-    decoded = decode_lines(lines.where(F.col("line_no") > skip_lines), raw_col)
+    decoded = decode_lines(lines.where(F.col("line_no") > skip_lines) if skip_lines else lines, raw_col)
     text_schema = ", ".join(f"`_f{i}` STRING" for i in range(len(fields)))
     parsed = decoded.select(
         *keep,
@@ -122,7 +122,7 @@ def load_lines(
         F.lit("malformed CSV line "),
         F.col("file_name"),
         F.lit(":"),
-        F.col("line_no").cast("string"),
+        F.coalesce(F.col("line_no").cast("string"), F.lit("?")),
         F.lit(" ("),
         F.col("reason"),
         F.lit(")"),
@@ -141,10 +141,10 @@ def quarantine_lines(
     raw_col: str = "raw",
     sep: str = ",",
 ) -> DataFrame:
-    """Every malformed data line with its reason: ``source, file_name, line_no, reason``."""
-    parsed = parse_lines(lines, fields, skip_lines, raw_col, sep)
+    """Every malformed data line with its reason: ``source, file_name, line_no, reason, raw``."""
+    parsed = parse_lines(lines, fields, skip_lines, raw_col, sep, keep=("file_name", "line_no", raw_col))
     return parsed.where(F.col("reason").isNotNull()).select(
-        F.lit(source).alias("source"), "file_name", "line_no", "reason"
+        F.lit(source).alias("source"), "file_name", "line_no", "reason", F.col(raw_col).alias("raw")
     )
 
 

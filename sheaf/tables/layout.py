@@ -11,8 +11,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,3 +60,52 @@ def write_bucketed(
     if sort_by:
         writer = writer.sortBy(*sort_by)
     writer.saveAsTable(table)
+
+
+def _row_groups(column: str):
+    """A function that reads the footers of Parquet files: one row per row group."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file in batch["file"]:
+                fs, path = FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+                footer = pq.ParquetFile(path, filesystem=fs).metadata
+                at = footer.schema.names.index(column)
+                groups = [footer.row_group(i) for i in range(footer.num_row_groups)]
+                spans = [g.column(at).statistics for g in groups]
+                yield pd.DataFrame(
+                    {
+                        "file": file,
+                        "n": [g.num_rows for g in groups],
+                        "low": [s.min if s and s.has_min_max else None for s in spans],
+                        "high": [s.max if s and s.has_min_max else None for s in spans],
+                    }
+                ).astype({"low": "Int64", "high": "Int64"})
+
+    return read
+
+
+def pruning_report(stored: DataFrame, column: str, first: int, last: int) -> DataFrame:
+    """How much of a stored Parquet table a range of an integer ``column`` has to read.
+
+    One row: the range, files and row groups and those whose span of values overlaps the
+    range, all rows, rows in the row groups read, and rows that match.  Only footers are read
+    for the spans, by the executors.
+    """
+    spark = stored.sparkSession
+    files = spark.createDataFrame([(f,) for f in stored.inputFiles()], "file STRING")
+    groups = files.repartition("file").mapInPandas(
+        _row_groups(column), "file STRING, n BIGINT, low BIGINT, high BIGINT"
+    )
+    hit = (F.col("low") <= last) & (F.col("high") >= first)
+    read = groups.agg(
+        F.count_distinct("file").alias("n_files"),
+        F.count_distinct(F.when(hit, F.col("file"))).alias("n_files_read"),
+        F.count(F.lit(1)).alias("n_row_groups"),
+        F.count_if(hit).alias("n_row_groups_read"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum(F.when(hit, F.col("n"))), F.lit(0)).alias("n_rows_read"),
+    )
+    matching = stored.where(F.col(column).between(first, last)).agg(F.count(F.lit(1)).alias("n_matching_rows"))
+    bounds = [F.lit(first).alias(f"first_{column}"), F.lit(last).alias(f"last_{column}")]
+    return read.crossJoin(matching).select(*bounds, *read.columns, "n_matching_rows")

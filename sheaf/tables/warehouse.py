@@ -20,7 +20,8 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -91,6 +92,17 @@ class Warehouse:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
         return f"{stamp}-{uuid.uuid4().hex[:12]}"
 
+    @contextmanager
+    def running(self) -> Iterator[str]:
+        """A new run whose folder is removed again if the block that writes its tables fails."""
+        run = self.new_run()
+        try:
+            yield run
+        except BaseException:
+            fs, jvm = self._fs()
+            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.root}/runs/{run}"), True)
+            raise
+
     def run_path(self, run_id: str, table: str) -> str:
         return f"{self.root}/runs/{run_id}/{table}"
 
@@ -116,12 +128,13 @@ class Warehouse:
         self._schemas[path] = df.schema.json()
         return path
 
-    def _read_path(self, path: str, schema_json: str | None = None) -> DataFrame:
-        schema_json = schema_json or self._schemas.get(path)
+    def _read_path(self, path: str | list[str], schema_json: str | None = None) -> DataFrame:
+        paths = [path] if isinstance(path, str) else path
+        schema_json = schema_json or self._schemas.get(paths[0])
         reader = self.spark.read
         if schema_json:
             reader = reader.schema(StructType.fromJson(json.loads(schema_json)))
-        return reader.parquet(path)
+        return reader.parquet(*paths)
 
     def write_spec(self, run_id: str, spec, df: DataFrame) -> str:
         """Write ``df`` as the table of ``spec`` with the layout the spec declares."""
@@ -140,8 +153,8 @@ class Warehouse:
             return {"tables": {}, "schemas": {}}
         return json.loads(self._read_text(f"{self.root}/{_MANIFESTS}/{seq:012d}.json"))
 
-    def published(self) -> dict[str, str]:
-        """Table -> folder of the newest manifest (empty before the first publish)."""
+    def published(self) -> dict[str, str | list[str]]:
+        """Table -> folder, or folders, of the newest manifest (empty before the first publish)."""
         return dict(self._manifest()["tables"])
 
     def publish(self, tables: Mapping[str, str], run_id: str | None = None) -> int:
@@ -156,13 +169,32 @@ class Warehouse:
                 if self._list_manifests() == seqs:
                     raise
 
-    def _publish_after(self, last: int, tables: Mapping[str, str], run_id: str | None) -> int:
+    def publish_added(self, table: str, path: str, known: list[str], run_id: str | None = None) -> int:
+        """Add folder ``path`` to ``table``, whose folders are ``known``; the manifest number.
+
+        Fails if the table has other folders by now, since the new rows were made to fit the old ones.
+        """
+        while True:
+            seqs = self._list_manifests()
+            last = seqs[-1] if seqs else 0
+            if self._manifest_at(last)["tables"].get(table, []) != known:
+                raise PublishConflict(f"{table} has changed")
+            try:
+                return self._publish_after(last, {table: [*known, path]}, run_id)
+            except PublishConflict:
+                if self._list_manifests() == seqs:
+                    raise
+
+    def _publish_after(
+        self, last: int, tables: Mapping[str, str | list[str]], run_id: str | None
+    ) -> int:
         manifest = self._manifest_at(last)
         current, schemas = dict(manifest["tables"]), dict(manifest.get("schemas", {}))
         current.update(tables)
         for name, path in tables.items():
-            if path in self._schemas:
-                schemas[name] = self._schemas[path]
+            newest = path if isinstance(path, str) else path[-1]
+            if newest in self._schemas:
+                schemas[name] = self._schemas[newest]
             else:
                 schemas.pop(name, None)
         seq = last + 1

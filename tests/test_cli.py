@@ -18,3 +18,10 @@ def test_refresh_publishes(spark, data_dir):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     assert main(["refresh", f"{data_dir}/sf0.001", f"{root}/wh"], spark=spark) == 0
     assert Warehouse(spark, f"{root}/wh").read("crop_production").count() > 0
+
+
+def test_refresh_from_files_needs_every_source(spark):
+    import pytest
+
+    with pytest.raises(SystemExit):
+        main(["refresh-files", "warehouse", "--temperature", "t", "--flags", "f", "--crop", "c"], spark=spark)

@@ -12,11 +12,21 @@ def _explain(df) -> str:
 
 
 def test_fact_lookups_are_broadcast_and_filter_pushed(spark, data_dir):
-    df = jobs.production_trend(spark, f"{data_dir}/sf0.001")
-    text = _explain(df)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # else pushed filters are cut short
+    try:
+        text = _explain(jobs.production_trend(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert text.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in text
+    assert "EqualTo(area,Republic of Calvera)" in text and "EqualTo(element_code,51)" in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_duplicate_report_moves_rows_once(spark, data_dir):
+    plan = _plan(jobs.duplicate_observation_report(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_denormalized_view_replicates_dimensions(spark, data_dir):
     from sheaf.plans import analytics
     from sheaf.plans.dimensions import element_dim, flag_dim, item_dim
