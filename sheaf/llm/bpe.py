@@ -243,6 +243,8 @@ def encode(text: Column, bpe: WordBpe) -> Column:
                 if size >= _CHUNK:
                     out += bpe.encode(part)
                     part, size = [], 0
+                    # Else the worker keeps the memory of its largest chunk.
+                    pa.default_memory_pool().release_unused()
             yield pa.array(out + bpe.encode(part), pa.binary())
 
     return F.arrow_udf(run, "binary")(text)
