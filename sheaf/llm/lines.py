@@ -23,9 +23,12 @@ _PRINT = pa.list_(pa.struct([("line", pa.int32()), ("hash", pa.int64()), ("runs"
 
 
 def winnow(text: str, least_words: int) -> list[dict]:
-    """Fingerprint lines of ``text``, each with the runs of lines (windows) that chose it.
+    """Fingerprint lines of ``text``, each with the runs of lines that chose it.
 
     A window starts at any line and is the shortest run from there with ``least_words`` words.
+    Its runs are the window and, line by line, its extensions up to just before the next
+    window ends, or to the end of the text.  Any stretch of ``least_words`` words or more is thus a
+    union of such runs, wherever it ends.
     """
     lines = text.encode(errors="surrogatepass").split(b"\n")
     sizes = [len(line.split()) for line in lines]
@@ -42,9 +45,15 @@ def winnow(text: str, least_words: int) -> list[dict]:
         # The old minimum and the lines that came in, or all lines once it has gone.
         fresh = range(first, last + 1) if least < first else (least, *range(before + 1, last + 1))
         least = min(fresh, key=hashes.__getitem__)
-        run = xxhash.xxh3_128_digest(b"\n".join(lines[first : last + 1]))
-        chosen.setdefault(least, []).append({"first": first, "last": last, "run": run})
         words -= sizes[first]
+        runs = chosen.setdefault(least, [])
+        run = xxhash.xxh3_128(b"\n".join(lines[first : last + 1]))
+        runs.append({"first": first, "last": last, "run": run.digest()})
+        end, rest = last + 1, words
+        while end < len(lines) and (rest := rest + sizes[end]) < least_words:
+            run.update(b"\n" + lines[end])
+            runs.append({"first": first, "last": end, "run": run.digest()})
+            end += 1
     return [
         {"line": at, "hash": hashes[at] - (1 << 63), "runs": runs} for at, runs in chosen.items()
     ]
@@ -101,7 +110,7 @@ def repeated_runs(docs: DataFrame, key: str, text: str, least_words: int) -> Dat
         .select("run", "one"),
         "line-runs-first",
     )
-    # Windows that follow one another overlap, so the later copy is covered from end to end.
+    # The runs of a repeated stretch overlap or meet, so a later copy is covered from end to end.
     later = runs.join(first, "run").where(F.struct("id", "print", "first") != F.col("one"))
     return later.groupBy("id", "print").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
 

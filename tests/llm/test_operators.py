@@ -188,6 +188,26 @@ def test_repeated_lines(spark, docs):
     assert lines.remove_repeated_lines(docs).count() == docs.count()
 
 
+def test_repeated_lines_are_removed_to_their_end(spark):
+    rng = np.random.default_rng(7)
+    pool = [" ".join(f"w{i}" for _ in range(n)) for i, n in enumerate([0, 0, 3, 8, 15, 20, 30, 49, 50, 60])]
+    rows = [(1, f"{pool[9]}\n{pool[6]}"), (2, f"{pool[9]}\n{pool[6]}")]
+    rows += [(k, "\n".join(pool[i] for i in rng.integers(0, 10, rng.integers(1, 9)))) for k in range(3, 60)]
+    seen, expected = set(), {}
+    for key, text in rows:
+        own, gone = text.split("\n"), set()
+        for first in range(len(own)):
+            for last in range(first, len(own)):
+                run = "\n".join(own[first : last + 1])
+                if len(run.split()) >= 50:
+                    gone |= set(range(first, last + 1)) if run in seen else set()
+                    seen.add(run)
+        expected[key] = ("\n".join(x for i, x in enumerate(own) if i not in gone), len(gone))
+    assert expected[2] == ("", 2)
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in found} == expected
+
+
 def test_chats_round_trip(spark):
     # Made-up turns that hold the format's own control strings.
     texts = ["<|end|>\n", "\\<|+|>", None, "", "<", "|>\\", "<|role=user|>", "plain é😀"]
