@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Elements without text of their own, skipped with all they hold.
-HIDDEN = frozenset("script style noscript template head title svg math iframe object select textarea button".split())
+HIDDEN = frozenset("script style noscript template title svg math iframe object select textarea button".split())
 #: Elements that hold no main text.
 AROUND = frozenset("nav header footer aside form menu dialog".split())
 #: Words in a class, id or role that mark such a section, the comments of readers included.
@@ -47,6 +47,10 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 _MARKS = re.compile(r"[^\w\s]")
+#: Where a hidden element without an end tag ends.
+_BLOCK = re.compile(
+    rf"</?(?:{'|'.join(sorted(SECTIONS))}|head|p|h[1-6]|ul|ol|dl|table|pre|figure)(?=[\s/>])", re.IGNORECASE
+)
 
 
 @dataclass
@@ -61,12 +65,26 @@ class _Block:
         return " ".join("".join(self.parts).split())
 
 
+def _ends(html: str, name: str) -> dict[int, int]:
+    """Where each element ``name`` ends, by where it starts; elements left open are not in it."""
+    ends: dict[int, int] = {}
+    starts: list[int] = []
+    for tag in re.finditer(rf"<(/?){re.escape(name)}(?=[\s/>])[^>]*>?", html, re.IGNORECASE):
+        if not tag[1]:
+            if not tag[0].endswith("/>"):
+                starts.append(tag.start())
+        elif starts:
+            ends[starts.pop()] = tag.end()
+    return ends
+
+
 def _blocks(html: str) -> list[_Block]:
     """Blocks of text in page order, each with its tag path and the section that holds it."""
     # Open elements: name, section number, inside the main text, inside something around it.
     open_tags: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
     blocks: list[_Block] = []
     fresh, sections, at = True, 0, 0
+    ends: dict[str, dict[int, int]] = {}
 
     def add(raw: str) -> None:
         nonlocal fresh
@@ -101,10 +119,23 @@ def _blocks(html: str) -> list[_Block]:
                 if open_tags[i][0] in SECTIONS and name not in SECTIONS:
                     break  # a stray end tag closes nothing outside its section
             continue
-        if name in HIDDEN:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
+        if name == "head":
+            continue  # its elements hide their own text, and any other text already belongs to the body
+        if name in ("script", "style"):
+            end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
             continue
+        if name in HIDDEN:
+            if name in ("svg", "math") and tag[3].endswith("/"):
+                continue
+            if name not in ends:
+                ends[name] = _ends(html, name)
+            end = ends[name].get(tag.start())
+            if end is None:
+                block = _BLOCK.search(html, at)
+                end = block.start() if block else len(html)
+            at = max(at, end)
+            continue
         if name in EMPTY or tag[3].endswith("/"):
             continue
         if name not in INLINE:

@@ -232,6 +232,21 @@ def test_main_text():
     assert html.main_text("") == html.main_text("<p") == ""
 
 
+def test_hidden_elements_without_an_end_tag():
+    article = "<article><p>One.</p><p>Two.</p></article>"
+    for page in (
+        f"<head><title>T</title><body>{article}",
+        f"<head><title>T</title><style>p {{}}</style>{article}",
+        f"<head><title>T<body>{article}",
+        f"<body><svg viewBox='0 0 1 1'/>{article}<svg><text>x</text></svg>",
+        f"<body><svg><text>x</text>{article}<svg></svg>",
+        f"<body><select><option>x<option>y{article}",
+        f"<body>{article}<script>x",
+    ):
+        assert html.main_text(page) == "One.\nTwo.", page
+    assert html.main_text("<p>One <svg><svg><text>x</text></svg>y</svg><p>Two") == "One\nTwo"
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     rows = jobs.score_toxicity(spark, f"{data_dir}/sf0.1").where("held_out").select("doc_id", "score", "predicted")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
