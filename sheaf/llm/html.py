@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 HIDDEN = frozenset("script style noscript template title svg math iframe object select textarea button".split())
 #: Elements that hold no main text.
 AROUND = frozenset("nav header footer aside form menu dialog".split())
-#: Words in a class, id or role that mark such a section, the comments of readers included.
+#: Whole names in a class, id or role that mark such a section, the comments of readers included.
 AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|header|"
+    r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|header|"
     r"login|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|"
-    r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|\s)",
     re.IGNORECASE,
 )
 #: Elements that mark the main text outright.
@@ -59,6 +59,9 @@ class _Block:
     section: int
     main: bool
     around: bool
+    #: Elements around the block that are named like surroundings, and those of them around its article.
+    marks: tuple[int, ...]
+    outer: tuple[int, ...]
     parts: list[str] = field(default_factory=list)
 
     def text(self) -> str:
@@ -80,8 +83,8 @@ def _ends(html: str, name: str) -> dict[int, int]:
 
 def _blocks(html: str) -> list[_Block]:
     """Blocks of text in page order, each with its tag path and the section that holds it."""
-    # Open elements: name, section number, inside the main text, inside something around it.
-    open_tags: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    # Open elements: name, then section number, main, around, marks and outer of the blocks inside.
+    open_tags: list[tuple[str, int, bool, bool, tuple, tuple]] = [("", 0, False, False, (), ())]
     blocks: list[_Block] = []
     fresh, sections, at = True, 0, 0
     ends: dict[str, dict[int, int]] = {}
@@ -91,9 +94,8 @@ def _blocks(html: str) -> list[_Block]:
         if not raw:
             return
         if fresh:
-            _, section, main, around = open_tags[-1]
             path = tuple(t for t, *_ in open_tags if t not in INLINE)
-            blocks.append(_Block(path, section, main, around))
+            blocks.append(_Block(path, *open_tags[-1][1:]))
             fresh = False
         blocks[-1].parts.append(unescape(raw))
 
@@ -147,23 +149,52 @@ def _blocks(html: str) -> list[_Block]:
                     break
                 if open_tags[i][0] in SECTIONS or open_tags[i][0] in ("ul", "ol", "table", "dl"):
                     break
-        _, section, main, around = open_tags[-1]
+        _, section, main, around, marks, outer = open_tags[-1]
         if name in SECTIONS:
             sections += 1
             section = sections
-        names = " ".join(x for m in _NAMES.findall(tag[3]) for x in m if x)
-        marked = bool(names) and name not in INLINE and AROUND_NAMES.search(names) is not None
+        if name in MAIN:
+            if not main or (name == "article" and all(t != "article" for t, *_ in open_tags)):
+                outer = marks
+        elif name not in INLINE and name not in ("html", "body"):
+            names = " ".join(x for m in _NAMES.findall(tag[3]) for x in m if x)
+            if names and AROUND_NAMES.search(names):
+                marks = (*marks, tag.start())
         inner_header = name == "header" and main  # the headline of an article
-        around = around or (marked and name not in ("html", "body")) or (name in AROUND and not inner_header)
-        open_tags.append((name, section, main or name in MAIN, around))
+        around = around or (name in AROUND and not inner_header)
+        open_tags.append((name, section, main or name in MAIN, around, marks, outer))
     return blocks
 
 
+def _wrappers(found: list[tuple[_Block, str]]) -> set[int]:
+    """Elements that are named like surroundings but hold the page's main text.
+
+    They hold an article or main element, while the rest of the page has no article and less text.
+    With an article elsewhere, those in marked elements are teasers or comments.
+    """
+    held: dict[tuple, int] = defaultdict(int)
+    rest = 0
+    for b, t in found:
+        if b.around:
+            continue
+        if not b.marks:
+            if "article" in b.path:
+                return set()
+            rest += len(t)
+        elif b.main and b.marks == b.outer:
+            held[b.marks] += len(t)
+    least = min(map(len, held), default=0)
+    nearest = [marks for marks in held if len(marks) == least]
+    return {x for marks in nearest for x in marks} if sum(held[m] for m in nearest) > rest else set()
+
+
 def main_text(html: str) -> str:
     """The article in ``html``: one line per block, white space inside a block as one space."""
     found = [(b, t) for b in _blocks(html) if (t := b.text())]
     if not found:
         return ""
+    wrappers = _wrappers(found)
+    around = [b.around or not wrappers.issuperset(b.marks) for b, _ in found]
     # Ratio of a path: text and punctuation per node on it.
     nodes: dict[tuple, int] = defaultdict(int)
     mass: dict[tuple, float] = defaultdict(float)
@@ -171,8 +202,8 @@ def main_text(html: str) -> str:
         nodes[b.path] += 1
         mass[b.path] += len(t) + 10 * len(_MARKS.findall(t))
     # Where a page names its main text, other sections count as around it.
-    named = any(b.main and not b.around for b, _ in found)
-    outside = [b.around or (named and not b.main) for b, _ in found]
+    named = any(b.main and not a for (b, _), a in zip(found, around))
+    outside = [a or (named and not b.main) for (b, _), a in zip(found, around)]
     ratio = np.array([0 if o else mass[b.path] / nodes[b.path] for (b, _), o in zip(found, outside)])
     smooth = np.convolve(np.pad(ratio, 1, mode="edge"), [0.25, 0.5, 0.25], mode="valid")
     # Fused by section (a named main text is one): headlines and short paragraphs go with what is around them.

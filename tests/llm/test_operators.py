@@ -247,6 +247,22 @@ def test_hidden_elements_without_an_end_tag():
     assert html.main_text("<p>One <svg><svg><text>x</text></svg>y</svg><p>Two") == "One\nTwo"
 
 
+def test_names_of_surroundings_do_not_hide_the_article():
+    text = "<p>One, with some text.</p><p>Two.</p>"
+    for page in (
+        f"<div class='layout has-sidebar'><article>{text}</article></div>",
+        f"<div class='layout has-sidebar'>{text}</div>",
+        f"<article class='post no-comments'>{text}</article>",
+        f"<article class='post share'>{text}</article>",
+        f"<div id=widget><div class=sidebar>x</div><main class=search>{text}</main></div>",
+        f"<main><h1></h1><div class=widget><article>{text}</article></div></main>",
+        f"<article>{text}</article><div class=comments><article>A reader's long answer, longer than all else.</article></div>",
+        f"<div class=widget><article>{text}<div class=comments><article>An answer</article></div></article></div>",
+        f"<div>{text}</div><div class=related><article>Other</article></div>",
+    ):
+        assert html.main_text(page) == "One, with some text.\nTwo.", page
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     rows = jobs.score_toxicity(spark, f"{data_dir}/sf0.1").where("held_out").select("doc_id", "score", "predicted")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
