@@ -3,6 +3,8 @@
 A page is read into text nodes, each with its path of tags from the root.  Per path, text length
 and punctuation are set against the number of nodes; ratios are smoothed over neighbouring
 nodes, fused over the section that holds them, and sections below the page's threshold are left out.
+Where a page names its main text, that is one section; in any section, paths that hold a list of
+links are left out too.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +66,8 @@ class _Block:
     marks: tuple[int, ...]
     outer: tuple[int, ...]
     parts: list[str] = field(default_factory=list)
+    #: Characters of link text, white space aside.
+    linked: int = 0
 
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
@@ -97,7 +102,10 @@ def _blocks(html: str) -> list[_Block]:
             path = tuple(t for t, *_ in open_tags if t not in INLINE)
             blocks.append(_Block(path, *open_tags[-1][1:]))
             fresh = False
-        blocks[-1].parts.append(unescape(raw))
+        text = unescape(raw)
+        blocks[-1].parts.append(text)
+        if any(t == "a" for t, *_ in open_tags):
+            blocks[-1].linked += len("".join(text.split()))
 
     while at < len(html):
         tag = _TOKEN.search(html, at)
@@ -188,6 +196,34 @@ def _wrappers(found: list[tuple[_Block, str]]) -> set[int]:
     return {x for marks in nearest for x in marks} if sum(held[m] for m in nearest) > rest else set()
 
 
+def _mass(text: str) -> int:
+    return len(text) + 10 * len(_MARKS.findall(text))
+
+
+def _list_path(path: tuple[str, ...]) -> tuple[str, ...]:
+    """``path`` up to its outermost list, so that nested lists count as one."""
+    return path[: next((i + 1 for i, t in enumerate(path) if t in ("ul", "ol", "dl")), len(path))]
+
+
+def _without_link_lists(found: list[tuple[_Block, str]]) -> list[str]:
+    """Texts without lists of links: neighbours on one path, nearly all link text, with a ratio below the rest."""
+    runs = [list(run) for _, run in groupby(found, key=lambda x: _list_path(x[0].path))]
+    links = [
+        len(run) > 1 and sum(b.linked for b, _ in run) >= 0.9 * sum(len(t.replace(" ", "")) for _, t in run)
+        for run in runs
+    ]
+    if not any(links):
+        return [t for _, t in found]
+    rest = [_mass(t) for run, is_links in zip(runs, links) if not is_links for _, t in run]
+    least = sum(rest) / len(rest) if rest else 0
+    return [
+        t
+        for run, is_links in zip(runs, links)
+        if not is_links or sum(_mass(t) for _, t in run) / len(run) >= least
+        for _, t in run
+    ]
+
+
 def main_text(html: str) -> str:
     """The article in ``html``: one line per block, white space inside a block as one space."""
     found = [(b, t) for b in _blocks(html) if (t := b.text())]
@@ -200,7 +236,7 @@ def main_text(html: str) -> str:
     mass: dict[tuple, float] = defaultdict(float)
     for b, t in found:
         nodes[b.path] += 1
-        mass[b.path] += len(t) + 10 * len(_MARKS.findall(t))
+        mass[b.path] += _mass(t)
     # Where a page names its main text, other sections count as around it.
     named = any(b.main and not a for (b, _), a in zip(found, around))
     outside = [a or (named and not b.main) for (b, _), a in zip(found, around)]
@@ -216,7 +252,8 @@ def main_text(html: str) -> str:
         return ""
     scores = {s: float(np.mean(v)) for s, v in fused.items()}
     least = min(max(scores.values()), float(np.std(smooth)))
-    return "\n".join(t for (_, t), s, o in zip(found, section, outside) if not o and scores[s] >= least)
+    kept = [x for x, s, o in zip(found, section, outside) if not o and scores[s] >= least]
+    return "\n".join(_without_link_lists(kept))
 
 
 def extract_text(html: Column) -> Column:

@@ -263,6 +263,14 @@ def test_names_of_surroundings_do_not_hide_the_article():
         assert html.main_text(page) == "One, with some text.\nTwo.", page
 
 
+def test_lists_of_links_inside_an_article():
+    links = "".join(f"<li><a href=/{x}>{x}</a></li>\n" for x in ("News", "Weather", "Sport"))
+    text = "<h1><a href=/1>Head</a></h1><p>A long line, with <a href=/2>a link</a> in it.</p><ul><li>One item.<li>Two items.</ul>"
+    plain = "Head\nA long line, with a link in it.\nOne item.\nTwo items."
+    assert html.main_text(f"<article>{text}<div><ul>{links}<li><a>More</a><ul>{links}</ul></ul></div></article>") == plain
+    assert html.main_text(f"<article><ul>{links}</ul></article>") == "News\nWeather\nSport"
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     rows = jobs.score_toxicity(spark, f"{data_dir}/sf0.1").where("held_out").select("doc_id", "score", "predicted")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
