@@ -53,21 +53,21 @@ class DigestIndex:
         groups = digests.groupBy("digest").agg(
             F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
         )
-        if self.spark.catalog.tableExists(self.table):
-            known = self.spark.table(self.table)
-            fresh = groups.join(known.hint("merge"), "digest", "left_anti")
-            groups = groups.join(
-                known.select("digest", F.col("keep_id").alias("known_id"), F.lit(True).alias("known")),
-                "digest",
-                "left",
-            ).select(
-                "digest",
-                F.when(F.col("known"), F.col("known_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-                "group_size",
-                F.coalesce("known", F.lit(False)).alias("known"),
-            )
-        else:
-            fresh, groups = groups, groups.withColumn("known", F.lit(False))
+        if not self.spark.catalog.tableExists(self.table):
+            # With an empty table to join, the first batch takes the same way as all later ones.
+            self._append(groups.select("digest", "keep_id").limit(0))
+        known = self.spark.table(self.table)
+        fresh = groups.join(known.hint("merge"), "digest", "left_anti")
+        groups = groups.join(
+            known.select("digest", F.col("keep_id").alias("known_id"), F.lit(True).alias("known")),
+            "digest",
+            "left",
+        ).select(
+            "digest",
+            F.when(F.col("known"), F.col("known_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+            "group_size",
+            F.coalesce("known", F.lit(False)).alias("known"),
+        )
         # Stored before the index grows, so that a retried task still sees the index as it
         # was; the later join then shuffles both sides, and Spark can split a hot digest.
         groups = materialize(groups, "digest-groups")

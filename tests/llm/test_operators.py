@@ -58,6 +58,18 @@ def test_exact_duplicates(spark, docs):
     assert spark.table("digests_of_test").count() == len(groups) + 1
 
 
+def test_first_batch_is_merged_with_the_index(spark, docs, monkeypatch):
+    plans, append = [], exact.DigestIndex._append
+
+    def spy(self, fresh):
+        plans.append(fresh._jdf.queryExecution().executedPlan().toString())
+        append(self, fresh)
+
+    monkeypatch.setattr(exact.DigestIndex, "_append", spy)
+    exact.DigestIndex(spark, "digests_of_first_batch", buckets=4).add(docs)
+    assert re.search(r"SortMergeJoin .*LeftAnti", plans[-1]) and "Bucketed: true" in plans[-1]
+
+
 def test_passages(docs, given):
     for df in (docs, given, given.limit(0)):
         rows = [(k, t.encode()) for k, t in texts_of(df)]
