@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sheaf.llm import bpe, chat, components, decontaminate, exact, html, jobs, lines, passages, secrets, simhash
 
 LONG = "".join(f"word{i * i % 977} " for i in range(4000))
@@ -170,6 +171,13 @@ def test_fingerprints(spark, docs):
     assert by_key[3] == by_key[4] == 3 and by_key[7] == by_key[8] == 7
 
 
+def test_repeated_row_leaves_near_duplicates_once(spark):
+    rows = [(1, LONG), (1, LONG), (2, LONG), (3, "a b c d"), (3, "a b c d"), (4, "w x y z"), (None, "n o p")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, "").collect()
+    assert Counter(map(tuple, kept)) == Counter({(1, LONG), (3, "a b c d"), (4, "w x y z"), (None, "n o p")})
+
+
 def test_contamination(spark, docs):
     items = [(1, "a b c"), (2, "word1 word4"), (3, None), (4, "..."), (5, " ".join(LONG.split()[40:65])), (None, "x")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
