@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.llm import bpe, decontaminate, exact, html, lines, passages, secrets, simhash, toxicity
+from sheaf.llm import bpe, decontaminate, exact, html, lines, minhash, passages, phrases, secrets, simhash, toxicity
 from sheaf.session import scratch_path
 
 #: Labelled documents that the toxicity classifier is fitted on, at most.
@@ -136,3 +136,13 @@ def remove_repeated_line_runs(spark: SparkSession, source_dir: str) -> DataFrame
     return lines.remove_repeated_lines(_read(spark, source_dir, "documents")).select(
         "doc_id", "n_lines", "n_removed", "text"
     )
+
+
+def link_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its group of texts that share 85% of their five-word shingles or more."""
+    return minhash.near_duplicates(_read(spark, source_dir, "documents"), percent=85)
+
+
+def mine_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most closely."""
+    return phrases.collocations(_read(spark, source_dir, "documents"))
