@@ -24,9 +24,9 @@ SPACES, MARKS = b" \t", b".,;:!?\n\v\f\r"
 #: A score is a phrase's count over those of its two parts, times this.
 SCALE = 2_000_000
 #: Phrases that a task counts at a time.
-_BLOCK = 1 << 21
-#: Bits of a filter, 16 MB whatever the data; a full one lets more phrases through, never fewer.
-_BITS, _BUCKET = 27, 15
+_BLOCK = 1 << 19
+#: Bits of a filter, 8 MB whatever the data; a full one lets more phrases through, never fewer.
+_BITS, _BUCKET = 26, 15
 
 
 def _filter_of(pairs: DataFrame) -> Broadcast:
@@ -58,6 +58,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             words = reader.read(texts)
             seed = np.array([seeds[lang] for lang in own], np.uint64)[words.text]
             yield words, mix(words.hashes ^ seed).view(np.int64), own
+        # Else the worker keeps the memory of its largest batch.
+        pa.default_memory_pool().release_unused()
 
 
 def _distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -215,7 +217,7 @@ def collocations(
     )
     words = materialize(
         texts.mapInArrow(_count_words, "lang string, word binary, w long, n long")
-        .groupBy("w").agg(F.first("lang").alias("lang"), F.first("word").alias("word"), F.sum("n").alias("n")),
+        .groupBy("w", "lang", "word").agg(F.sum("n").alias("n")),
         "phrase-words",
     )
     frequent = words.where(F.col("n") >= least)

@@ -14,7 +14,7 @@ SPACES = b" \t\n\v\f\r"
 #: Bytes hashed at a time; longer texts are cut between words.
 PART = 1 << 20
 #: Bytes of text that are worked on together.
-GROUP = 1 << 22
+GROUP = 1 << 21
 
 
 @dataclass(frozen=True)
