@@ -114,101 +114,112 @@ def _prints(text: Column, width: int) -> Column:
     return F.arrow_udf(run, "struct<n:long,digest:binary,bands:array<long>>")(text.cast("binary"))
 
 
-def _similar(left: Column, right: Column, width: int, percent: int) -> Column:
-    """Whether the sets of shingles of two texts are similar; texts that repeat in the next row are read once."""
+def _compared(left: Column, right: Column, width: int, percent: int, differences: bool = False) -> Column:
+    """Whether the sets of shingles of two texts are similar, as ``near``.
 
-    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        reader, known = WordReader(), {}
-
-        def set_of(text: bytes) -> np.ndarray:
-            if text not in known:
-                if len(known) > 1:
-                    known.clear()
-                known[text] = _sets(reader.read([text]), 1, width)[0]
-            return known[text]
+    With ``differences`` also how ``left`` differs from ``right``, the hub: ``whole`` holds all shingles
+    that only one of them has, unless they are similar, and ``some`` enough of them for this: if
+    two texts are similar and one is not similar to the hub, ``some`` of either text and ``whole`` of
+    the other, dissimilar one have a shingle in common, and so have ``some`` of two dissimilar ones.
+    """
+    fields = [("near", pa.bool_()), ("whole", pa.list_(pa.int64())), ("some", pa.list_(pa.int64()))]
+    fields = fields if differences else fields[:1]
+
+    def compare(a: np.ndarray, b: np.ndarray) -> dict:
+        own = ~np.isin(a, b, assume_unique=True)
+        shared = len(a) - np.count_nonzero(own)
+        near = 100 * shared >= percent * (len(a) + len(b) - shared)
+        if not differences:
+            return {"near": near}
+        # What the hub lacks comes first: it is rarer than what the hub has.
+        whole = np.concatenate([a[own], b[~np.isin(b, a, assume_unique=True)]]).view(np.int64)
+        # A similar pair shares more differences than this.
+        common = len(whole) * (100 + percent) + (100 - percent) * (len(b) - len(a))
+        some = whole[: len(whole) - max(common // (2 * (100 + percent)), 0)]
+        return {"near": near, "whole": [] if near else whole, "some": some}
 
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        reader, last = WordReader(), (None, None)
         for lefts, rights in batches:
             out = []
             for a, b in zip(lefts, rights):
-                second = set_of(b.as_py() or b"")
-                first = _sets(reader.read([a.as_py() or b""]), 1, width)[0]
-                shared = np.count_nonzero(np.isin(first, second, assume_unique=True))
-                out.append(100 * shared >= percent * (len(first) + len(second) - shared))
-            yield pa.array(out, pa.bool_())
+                text = b.as_py() or b""
+                if text != last[0]:
+                    last = text, _sets(reader.read([text]), 1, width)[0]
+                out.append(compare(_sets(reader.read([a.as_py() or b""]), 1, width)[0], last[1]))
+            yield pa.array(out, pa.struct(fields))
 
-    return F.arrow_udf(run, "boolean")(left.cast("binary"), right.cast("binary"))
+    kind = "struct<near:boolean,whole:array<long>,some:array<long>>" if differences else "struct<near:boolean>"
+    return F.arrow_udf(run, kind)(left.cast("binary"), right.cast("binary"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose texts in ``docs`` (``id``, ``text``) are similar."""
+def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with their texts in ``docs`` (``id``, ``text``)."""
     pairs = materialize(pairs, "minhash-pairs")
-    involved = materialize(
-        pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "minhash-involved"
-    )
+    involved = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "minhash-involved")
     texts = materialize(lookup_join(docs, involved, "id", "left_semi"), "minhash-texts")
     # Pairs and texts are stored, so Spark can split the pairs of a document that has very many.
     first = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = first.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return materialize(
-        both.where(_similar(F.col("text_a"), F.col("text_b"), width, percent)).select("a", "b"), "minhash-links"
-    )
+    return first.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
 
 
-def _links(nodes: DataFrame, docs: DataFrame, width: int, percent: int, most: int) -> DataFrame:
-    """Enough confirmed links to connect all nodes that are connected.
+def _links(rows: DataFrame, docs: DataFrame, width: int, percent: int, crowd: int) -> DataFrame:
+    """Enough confirmed links to connect all nodes that are connected; ``rows`` has ``node``, ``n`` and ``band``.
 
-    In every band, the member with the most company is compared with all others and then leaves
-    it, which connects a large group of near copies at once.  Members already connected need no
-    comparison.  Once the pairs left number ``most`` or fewer, all of them are compared.
+    In every band, the member with the most company, the hub, is compared with all others, which
+    connects a large group of near copies at once.  Where that leaves several groups, members of
+    different groups are compared with each other: in a band of up to ``crowd`` members all of them,
+    in a larger one those that differ from the hub in the same shingles.
     """
-    rows = nodes.select("node", "n", F.explode("bands").alias("band"))
-    shared = materialize(
-        rows.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "minhash-shared"
-    )
-    live = materialize(rows.join(shared, "band"), "minhash-members")
-    fits = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")
-    company = live.groupBy("node").agg(F.sum("size").alias("company"))
-    live = materialize(live.join(company, "node").withColumn("group", F.col("node")), "minhash-members")
-    links = None
-    while True:
-        hubs = materialize(
-            live.groupBy("band").agg(F.max(F.struct("company", "node", "n", "group")).alias("hub")).select(
-                "band", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n"),
-                F.col("hub.group").alias("hub_group"),
-            ),
-            "minhash-hubs",
-        )
-        beside = live.join(hubs, "band").where("node <> hub")
-        pairs = beside.where(fits & (F.col("group") != F.col("hub_group"))).select(
-            F.col("node").alias("a"), F.col("hub").alias("b")
-        )
-        found = _confirmed(pairs.distinct(), docs, width, percent)
-        links = found if links is None else links.unionByName(found)
-        groups_now = materialize(connected_components(links), "minhash-groups")
-        rest = (
-            beside.select("band", "node", "n", "company")
-            .join(groups_now, "node", "left")
-            .select("band", "node", "n", "company", F.coalesce("component", "node").alias("group"))
-        )
-        rest = materialize(rest, "minhash-members")
-        apart = (
-            rest.groupBy("band", "group").agg(F.count(F.lit(1)).cast("double").alias("m")).groupBy("band")
-            .agg(((F.sum("m") * F.sum("m") - F.sum(F.col("m") * F.col("m"))) / 2).alias("pairs"))
-            .where("pairs > 0")
-        )
-        apart = materialize(apart, "minhash-apart")
-        n_pairs = apart.agg(F.sum("pairs")).first()[0]
-        if not n_pairs:
-            return links
-        live = materialize(rest.join(apart.select("band"), "band"), "minhash-members")
-        if n_pairs <= most:
-            other = live.select(
-                "band", F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("group").alias("hub_group")
-            )
-            last = live.join(other, "band").where(fits & (F.col("node") < F.col("hub")))
-            last = last.where(F.col("group") != F.col("hub_group"))
-            pairs = last.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-            return links.unionByName(_confirmed(pairs, docs, width, percent))
+    links = docs.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+
+    def confirm(pairs: DataFrame) -> None:
+        nonlocal links
+        compared = _compared(F.col("text_a"), F.col("text_b"), width, percent)
+        found = _with_texts(pairs.distinct(), docs).where(compared["near"]).select("a", "b")
+        links = links.unionByName(materialize(found, "minhash-links"))
+
+    def fits(one: str, other: str) -> Column:
+        return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+
+    def stored(df: DataFrame) -> DataFrame:
+        return materialize(df, "minhash-members")
+
+    shared = stored(rows.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
+    live = stored(rows.join(shared, "band"))
+    company = stored(live.groupBy("node").agg(F.sum("size").alias("company")))
+    hubs = live.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node", "n")).alias("hub"))
+    hubs = stored(hubs.select("band", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n")))
+    beside = stored(live.join(hubs, "band").where("node <> hub"))
+    confirm(beside.where(fits("n", "hub_n")).select(F.col("node").alias("a"), F.col("hub").alias("b")))
+
+    found = stored(connected_components(links))
+    grouped = beside.join(found, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    grouped = stored(grouped.drop("component"))
+    apart = grouped.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h")
+    rest = stored(grouped.join(stored(apart.select("band")), "band"))
+    few = rest.where(F.col("size") <= crowd)
+    other = few.select("band", F.col("node").alias("b"), F.col("n").alias("n2"), F.col("group").alias("group2"))
+    pairs = few.join(other, "band").where((F.col("node") < F.col("b")) & (F.col("group") != F.col("group2")))
+    confirm(pairs.where(fits("n", "n2")).select(F.col("node").alias("a"), "b"))
+
+    many = rest.where(F.col("size") > crowd).select(F.col("node").alias("a"), F.col("hub").alias("b"), "group")
+    differ = _compared(F.col("text_a"), F.col("text_b"), width, percent, differences=True)
+    compared = _with_texts(many.distinct(), docs).select("a", "b", "group", differ.alias("d"))
+    compared = stored(compared.select("a", "b", "group", "d.*"))
+    far = compared.where("NOT near")
+
+    def listed(members: DataFrame, shingles: str) -> DataFrame:
+        return members.select("a", "b", "group", F.explode(shingles).alias("shingle"))
+
+    def meet(left: DataFrame, right: DataFrame) -> DataFrame:
+        right = right.select("b", "shingle", F.col("a").alias("c"), F.col("group").alias("group2"))
+        both = left.join(right, ["b", "shingle"]).where(F.col("group") != F.col("group2"))
+        return both.select(F.least("a", "c").alias("a"), F.greatest("a", "c").alias("b"))
+
+    some = listed(far, "some")
+    confirm(meet(listed(far, "whole"), listed(compared.where("near"), "some")).unionByName(meet(some, some)))
+    return links
 
 
 def near_duplicates(
@@ -217,7 +228,7 @@ def near_duplicates(
     text: str = "text",
     width: int = 5,
     percent: int = 80,
-    most_pairs: int = 10_000_000,
+    crowd: int = 32,
 ) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -236,7 +247,8 @@ def near_duplicates(
         .agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("bands").alias("bands")),
         "minhash-nodes",
     )
-    found = connected_components(_links(nodes, rows, width, percent, most_pairs))
+    members = nodes.select("node", "n", F.explode("bands").alias("band"))
+    found = connected_components(_links(members, rows, width, percent, crowd))
     # Stored, so that the last join shuffles both sides and Spark can split a common text.
     joined = materialize(
         nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id")),

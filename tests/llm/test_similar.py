@@ -38,8 +38,8 @@ def groups_of(rows, percent):
     return {key: (len(s), g) for (key, _), s, g in zip(rows, sets, group)}
 
 
-@pytest.mark.parametrize("most_pairs", [0, 10**6])
-def test_similar_documents(spark, most_pairs):
+@pytest.mark.parametrize("crowd", [2, 32])
+def test_similar_documents(spark, crowd):
     base = " ".join(RNG.choices(VOCABULARY, k=400))
     texts = ["", " \n", "one two", "One  TWO", "É one", "é one", LONG, edited(LONG, 0.01), base, base.upper()]
     texts += [edited(base, share) for share in (0.005, 0.01, 0.02, 0.03, 0.05) for _ in range(8)]
@@ -47,7 +47,7 @@ def test_similar_documents(spark, most_pairs):
     RNG.shuffle(rows)
     given = [(k, t, k) for k, t in rows] + [(rows[0][0], rows[0][1], 0), (None, base, 0), (98, None, 0)]
     docs = spark.createDataFrame(given, "doc_id long, text string, n long").repartition(4)
-    found = minhash.near_duplicates(docs, percent=85, most_pairs=most_pairs).collect()
+    found = minhash.near_duplicates(docs, percent=85, crowd=crowd).collect()
     assert len(found) == len(given)
     want = groups_of(rows, 85) | {98: (0, 98)}
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found if r.doc_id is not None} == want
