@@ -73,3 +73,19 @@ def csv_field_count(text: Column | str, sep: str = ",", quote: str = '"') -> Col
     unquoted = F.regexp_replace(text, f"{q}[^{q}]*{q}", "")
     seps = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(sep), F.lit("")))
     return (seps / F.length(F.lit(sep))).cast("int") + 1
+
+
+_WHOLE = r"^\s*[+-]?\d+\s*$"
+_NUMBERS = {
+    "int": _WHOLE,
+    "bigint": _WHOLE,
+    "double": r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$",
+}
+
+
+def number(text: Column, type_name: str) -> Column:
+    """``text`` as an int, bigint or double, NULL unless it is a plain decimal number.
+
+    A cast alone would also take Java's forms, such as 12.5d.
+    """
+    return F.when(text.rlike(_NUMBERS[type_name]), text).try_cast(type_name)

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheaf.session import scratch_path
+from sheaf.session import materialize, scratch_path
 
 _POS = "_sheaf_pos"
 _TIE = "_sheaf_tie"
@@ -95,3 +95,27 @@ def _distributed_ids(
     return joined.withColumn(id_col, (start + rank * step).cast("bigint")).drop(
         "_part", "_offset", _POS
     )
+
+
+def with_kept_ids(
+    df: DataFrame, id_col: str, key: Sequence[str], order_by: Sequence[str], known: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``df`` with the ids that its rows had before, and the ids given now for the first time.
+
+    ``known`` holds every id ever given: the columns of ``key``, ``nth`` and ``id_col``.  Rows are known by
+    their ``key`` (NULLs equal); several rows with one key are told apart by their place ``nth`` in
+    the order of ``order_by``.  New rows are numbered in that order after the largest known id, so an
+    id is never given to another row, and a row that comes back gets its own again.
+    """
+    place = Window.partitionBy(*key).orderBy(*_order(order_by))
+    rows = materialize(df.withColumn("nth", F.row_number().over(place)), "keyed-rows")
+    start, old, new = 0, None, rows
+    if known is not None:
+        largest = known.agg(F.max(id_col)).first()[0]
+        start = 0 if largest is None else largest + 1
+        same = [rows[c].eqNullSafe(known[c]) for c in (*key, "nth")]
+        old = rows.join(known, same).select(rows["*"], known[id_col])
+        new = rows.join(known, same, "left_anti")
+    numbered = materialize(with_ordered_ids(new, id_col, order_by, start=start, first=False), "new-ids")
+    every = numbered if old is None else old.unionByName(numbered)
+    return every.drop("nth"), numbered.select(*key, "nth", id_col)

@@ -61,8 +61,8 @@ def repeated_keys(
     min_<prefix>, max_<prefix>``.  Whole rows compare with NULLs equal; a
     NULL value counts as one distinct value.
     """
-    # Dealt out by key once; both groupings below then find their rows together.
-    distinct_rows = df.repartition(*key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Equal rows are counted before anything moves, so a key repeated very often fills no task.
+    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = distinct_rows.groupBy(*key).agg(
         F.sum("_n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),
@@ -109,3 +109,11 @@ def compare_releases(old: DataFrame, new: DataFrame, key: Sequence[str], value:
     return lists.where(F.col("old_values") != F.col("new_values")).select(
         *key, change.alias("change"), "old_values", "new_values"
     )
+
+
+def rows_fingerprint(df: DataFrame) -> str:
+    """A text that is the same for the same rows, repeats included, in any order and partitioning."""
+    values = [v for c in df.columns for v in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    # Sums of hashes don't depend on the order; each is kept whole.
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38,0)")).alias(f"s{seed}") for seed in (1, 2)]
+    return ":".join(str(x) for x in df.agg(F.count(F.lit(1)), *sums).first())

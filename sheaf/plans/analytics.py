@@ -8,7 +8,7 @@ per item and year), which is small, before any join or window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheaf.functions.stats import ols_two_regressors, pair_count, pearson, slope_and_level
@@ -102,7 +102,7 @@ def production_correlation(
     """Pearson's r of yearly totals with temperature and with the index, overall or per ``by``.
 
     Each dimension meets the totals by itself, so a year that one of them holds
-    twice does not count twice for the other.
+    twice does not count twice for the other.  ``n_*`` count years, not pairs.
     """
     per_year = totals(_element(fact, element_code), [*by, "year"])
     temps = temperature.select("year", "average_temperature")
@@ -111,11 +111,15 @@ def production_correlation(
         lookup_join(per_year, index, "year"), allowMissingColumns=True
     )
     grouped = joined.groupBy(*by) if by else joined.groupBy()
+
+    def years_with(column: str) -> Column:
+        return F.count_distinct(F.when(F.col("total").isNotNull() & F.col(column).isNotNull(), F.col("year")))
+
     return grouped.agg(
         pearson("total", "average_temperature").alias("corr_temperature"),
-        pair_count("total", "average_temperature").cast("bigint").alias("n_temperature"),
+        years_with("average_temperature").alias("n_temperature"),
         pearson("total", "index_value").alias("corr_index"),
-        pair_count("total", "index_value").cast("bigint").alias("n_index"),
+        years_with("index_value").alias("n_index"),
     )
 
 

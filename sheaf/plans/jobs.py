@@ -47,6 +47,7 @@ from sheaf.sources.csv_lines import (
     load_lines,
     quarantine_lines,
 )
+from sheaf.sources.json_fields import infer_fields, read_with_fields
 from sheaf.sources.series import (
     flatten_series,
     last_updated_times,
@@ -54,7 +55,7 @@ from sheaf.sources.series import (
     series_catalog,
 )
 from sheaf.tables.catalog import create_tables, insert_by_name, scan_tables
-from sheaf.tables.layout import pruning_report, write_bucketed, write_sorted
+from sheaf.tables.layout import pruning_report, search_report, write_bucketed, write_clustered, write_sorted
 from sheaf.tables.warehouse import Warehouse
 
 # ---------------------------------------------------------------- inputs
@@ -246,6 +247,14 @@ def flatten_all_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return flatten_series(parse_series_lines(read_raw(spark, source_dir, "series_lines")))
 
 
+def load_series_inferred_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The JSON Lines bulk file loaded with the schema found in it; returns every field's path and type."""
+    lines = read_raw(spark, source_dir, "series_lines")
+    fields = materialize(infer_fields(lines), "series-fields")
+    _store(spark, "series_records", read_with_fields(lines, fields))
+    return fields
+
+
 def csv_sink_chem_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """The chemical index points written as CSV with a header, then read back."""
     path = scratch_path(spark, "chem-series-csv")
@@ -432,6 +441,13 @@ def write_sorted_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def store_crops_by_area_and_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crop observations stored for searches by area and by year, and the rows that each search reads."""
+    path = scratch_path(spark, "crop-by-area-and-year")
+    write_clustered(_crop(spark, source_dir), path, ["area_code", "year"])
+    return search_report(spark.read.parquet(path), ["area_code", "year"])
+
+
 def filter_area_year_range(
     spark: SparkSession, source_dir: str, area: str = "Republic of Calvera", after_year: int = 1960
 ) -> DataFrame:

@@ -239,7 +239,7 @@ joined AS (
 SELECT {group}{_corr('total', 'average_temperature')} AS corr_temperature,
        CAST(regr_count(total, average_temperature) AS BIGINT) AS n_temperature,
        {_corr('total', 'index_value')} AS corr_index,
-       CAST(regr_count(total, index_value) AS BIGINT) AS n_index
+       CAST(count(DISTINCT year) FILTER (WHERE total IS NOT NULL AND index_value IS NOT NULL) AS BIGINT) AS n_index
 FROM joined {"GROUP BY " + by if by else ""}""",
     )
 

@@ -7,6 +7,9 @@ the lineage stays short.  Row-count gates stop the run (raising
 after the last gate passes are all ten tables published together, so a run
 that stops part way changes nothing readers see, and rerunning it from the
 start reaches the same tables as one clean run.
+
+With ``only_changed``, tables whose sources hold the same rows as when they were last
+published keep their files; the sources are told apart by fingerprints in the manifest.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.functions.text import utf8_text
+from sheaf.operators.profile import rows_fingerprint
 from sheaf.operators.quality import (
     foreign_keys,
     gate,
@@ -84,6 +88,37 @@ def file_inputs(
     )
 
 
+#: The sources that each table's rows come from.
+SOURCES_OF = {
+    "stage_temperature": ("temperature",),
+    "stage_flag": ("flag",),
+    "stage_crop_production": ("crop",),
+    "stage_agri_chemical": ("series",),
+    "temperature": ("temperature",),
+    "agri_chem_prod_index": ("series",),
+    "item": ("crop",),
+    "element": ("crop",),
+    "flag": ("flag",),
+    "crop_production": ("crop", "series", "temperature"),
+}
+
+
+def source_notes(raw: RawInputs, params: RefreshParams) -> dict[str, str]:
+    """For each table, the rows of its sources as fingerprints, and the parameters."""
+
+    def data(lines: DataFrame) -> DataFrame:
+        skipped = lines.where(F.col("line_no") > raw.header_lines) if raw.header_lines else lines
+        return skipped.select("raw")
+
+    prints = {
+        "temperature": rows_fingerprint(data(raw.temperature_lines)),
+        "flag": rows_fingerprint(data(raw.flag_lines)),
+        "crop": rows_fingerprint(raw.crop_rows),
+        "series": rows_fingerprint(raw.series_lines.select("line")),
+    }
+    return {t: " ".join([*(f"{s}={prints[s]}" for s in names), repr(params)]) for t, names in SOURCES_OF.items()}
+
+
 class StopAfter(Exception):
     """Raised by a ``stop_after`` hook to end a run early (used to rehearse retries)."""
 
@@ -161,20 +196,27 @@ def refresh_star_schema(
     params: RefreshParams = RefreshParams(),
     stop_after: str | None = None,
     database: str | None = None,
+    only_changed: bool = False,
 ) -> DataFrame:
     """Run the full refresh and publish it; returns the quality report.
 
+    ``only_changed`` leaves tables as they are whose sources and parameters didn't change since they
+    were published; the checks still cover all tables.
+
     ``stop_after`` (``staging``, ``dimensions`` or ``fact``) ends the run with
     ``StopAfter`` once that phase is written, before anything is published.
     With ``database``, the catalog tables of that database are pointed at
     the published folders afterwards, so they can be read by name.
     """
+    notes = source_notes(raw, params) if only_changed else {}
+    known = warehouse.notes() if only_changed else {}
+    reused = {t: warehouse.published()[t] for t, note in notes.items() if known.get(t) == note}
     with warehouse.running() as run:
 
         def write_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-            for name, df in frames.items():
-                warehouse.write_spec(run, SPECS[name], df)
-            return {name: warehouse.read_run(run, name) for name in frames}
+            for name in frames.keys() - reused.keys():
+                warehouse.write_spec(run, SPECS[name], frames[name])
+            return {name: warehouse.read(name) if name in reused else warehouse.read_run(run, name) for name in frames}
 
         staged = write_all(staging_frames(raw, params))
         staging_report = count_gate(spark, staged, "staging gate")
@@ -196,8 +238,11 @@ def refresh_star_schema(
             raise StopAfter("fact")
         checks = gate_free_checks(spark, tables)
 
-    locations = {name: warehouse.run_path(run, name) for name in [*staged, *tables]}
-    warehouse.publish(locations, run_id=run)
+    written = {name: warehouse.run_path(run, name) for name in [*staged, *tables] if name not in reused}
+    if written:
+        new_notes = {name: notes[name] for name in written if name in notes}
+        warehouse.publish(written, run_id=run, unchanged=reused, notes=new_notes)
+    locations = {**reused, **written}
     if database is not None:
         point_tables_at(spark, database, locations, ALL_TABLES)
     return union_reports([staging_report, dimension_report, fact_report, checks])

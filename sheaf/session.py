@@ -39,3 +39,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     df.write.parquet(path)
     # The schema is known, so the read needs no footer scan to discover it.
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

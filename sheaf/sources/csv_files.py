@@ -4,23 +4,25 @@
 schema binds fields by position, the header lines of every file are skipped,
 dates and timestamps use Spark patterns, empty fields are NULL and a
 malformed record fails the job.  In UTF-8 files, every byte that is not part of
-a valid sequence becomes ``?``.  Large files are split over many tasks, unless
-``multi_line`` allows line breaks in quoted fields: then a file is one task, so
-writers should produce many files of bounded size.
+a valid sequence becomes ``?``.  Large files are split over many tasks, also those with line
+breaks in quoted fields (``multi_line``), whose records ``csv_records`` finds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from sheaf.functions.text import drop_trailing_cr, utf8_text
+from sheaf.functions.text import drop_trailing_cr, number, utf8_text
 from sheaf.functions.time import iso_to_utc
+from sheaf.sources.csv_records import read_records
 from sheaf.sources.text_files import read_lines
 
 #: Reads each byte as one character, so that the bytes of a field can be had back.
 _BYTES = "ISO-8859-1"
+#: Files with quoted line breaks are split over several tasks from this size on.
+SPLIT_BYTES = 256 << 20
 
 
 def read_csv_files(
@@ -34,9 +36,12 @@ def read_csv_files(
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
     multi_line: bool = False,
     encoding: str = "UTF-8",
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """Read CSV files with ``schema`` by position, failing on a malformed record.
 
+    Numbers are plain decimal ones: forms such as ``12.5d``, ``0x1p3`` or ``NaN`` fail too.
+
     With ``header_lines`` above one, each line is one record (no quoted line breaks).
     With ``timestamp_format="auto"``, timestamp columns are read as text and
     parsed from any ISO 8601 form into UTC (text without an offset is UTC).
@@ -44,7 +49,7 @@ def read_csv_files(
     if timestamp_format == "auto":
         return _read_auto_timestamps(
             spark, path, schema, sep=sep, header_lines=header_lines, date_format=date_format,
-            multi_line=multi_line, encoding=encoding,
+            multi_line=multi_line, encoding=encoding, split_bytes=split_bytes,
         )
     options = {
         "sep": sep,
@@ -57,23 +62,43 @@ def read_csv_files(
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     }
+    utf8 = encoding.upper() in ("UTF-8", "UTF8")
+    # Spark itself would also take Java's forms of a number.
+    as_read = StructType([StructField(f.name, StringType()) if f.dataType == DoubleType() else f for f in schema])
     if header_lines > 1:
         if multi_line:
             raise ValueError("files with several header lines hold one record per line")
-        return _read_after_header_lines(spark, path, schema, header_lines, encoding, options)
-    utf8 = encoding.upper() in ("UTF-8", "UTF8")
-    rows = (
-        spark.read.schema(schema)
-        .options(header=header_lines == 1, multiLine=multi_line, encoding=_BYTES if utf8 else encoding, **options)
-        .csv(path)
-    )
-    return _decoded(rows) if utf8 else rows
+        raw = read_lines(spark, path, header_lines)
+        rows = _parsed(raw, as_read, _BYTES if utf8 else encoding, options)
+    elif multi_line and _has_large_files(spark, path, split_bytes):
+        raw = read_records(spark, path, header=header_lines == 1)
+        rows = _parsed(raw, as_read, _BYTES if utf8 else encoding, {**options, "multiLine": True})
+    else:
+        reader = spark.read.schema(as_read).options(header=header_lines == 1, multiLine=multi_line, **options)
+        rows = reader.option("encoding", _BYTES if utf8 else encoding).csv(path)
+    return rows.select(*[_converted(f, utf8).alias(f.name) for f in schema])
+
 
+def _has_large_files(spark: SparkSession, path: str | list[str], size: int) -> bool:
+    files = spark.read.format("binaryFile").load(path)
+    return not files.where(F.col("length") > size).select("length").isEmpty()
 
-def _decoded(rows: DataFrame) -> DataFrame:
-    """Text columns read byte by byte, decoded as UTF-8 with ``?`` for each invalid byte."""
-    text = [f.name for f in rows.schema if f.dataType == StringType()]
-    return rows.withColumns({c: utf8_text(F.encode(F.col(f"`{c}`"), _BYTES)) for c in text})
+
+def _parsed(raw: DataFrame, schema: StructType, encoding: str, options: dict) -> DataFrame:
+    """Fields of records given as ``raw`` bytes."""
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    text = drop_trailing_cr(F.decode("raw", encoding))
+    return raw.select(F.from_csv(text, ddl, options).alias("r")).select("r.*")
+
+
+def _converted(field: StructField, utf8: bool) -> Column:
+    """A field as its final type; text that was read byte by byte is decoded, with ``?`` for invalid bytes."""
+    text = F.col(f"`{field.name}`")
+    if field.dataType == DoubleType():
+        value = number(text, "double")
+        message = F.concat(F.lit(f"{field.name} is not a number: "), text)
+        return F.when(text.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
+    return utf8_text(F.encode(text, _BYTES)) if utf8 and field.dataType == StringType() else text
 
 
 def _read_auto_timestamps(spark: SparkSession, path, schema: StructType, **options) -> DataFrame:
@@ -95,16 +120,6 @@ def _read_auto_timestamps(spark: SparkSession, path, schema: StructType, **optio
     )
 
 
-def _read_after_header_lines(
-    spark: SparkSession, path, schema: StructType, n: int, encoding: str, options: dict
-) -> DataFrame:
-    raw = F.col("raw")
-    text = utf8_text(raw) if encoding.upper() in ("UTF-8", "UTF8") else F.decode(raw, encoding)
-    lines = read_lines(spark, path, n).select(drop_trailing_cr(text).alias("value"))
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    return lines.select(F.from_csv("value", ddl, options).alias("r")).select("r.*")
-
-
 def write_csv(
     df: DataFrame,
     path: str,

@@ -19,18 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheaf.functions.text import csv_field_count, drop_trailing_cr, invalid_utf8_bytes, utf8_text
+from sheaf.functions.text import csv_field_count, drop_trailing_cr, invalid_utf8_bytes, number, utf8_text
 from sheaf.functions.time import pattern_to_utc
 
 
-_WHOLE = r"^\s*[+-]?\d+\s*$"
-_NUMBERS = {
-    "int": _WHOLE,
-    "bigint": _WHOLE,
-    "double": r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$",
-}
-
-
 @dataclass(frozen=True)
 class CsvField:
     """One positional CSV field: its column name, Spark type and, for dates, the pattern."""
@@ -46,10 +38,7 @@ class CsvField:
             return F.try_to_date(text, self.pattern or "yyyy-MM-dd")
         if self.type == "timestamp_ntz" and self.pattern:
             return pattern_to_utc(text, self.pattern)
-        # The cast alone would also take Java forms such as 12.5d.
-        if self.type in _NUMBERS:
-            text = F.when(text.rlike(_NUMBERS[self.type]), text)
-        return text.try_cast(self.type)
+        return number(text, self.type) if self.type in ("int", "bigint", "double") else text.try_cast(self.type)
 
 
 TEMPERATURE_FIELDS = (

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from sheaf.functions.text import number
 from sheaf.functions.time import iso_to_utc
 from sheaf.schema import STAGE_AGRI_CHEMICAL, struct
 
@@ -102,7 +103,7 @@ def flatten_series(records: DataFrame) -> DataFrame:
         "series_id",
         "f",
         F.get("pair", 0).alias("period"),
-        F.get("pair", 1).try_cast("double").alias("value"),
+        number(F.get("pair", 1), "double").alias("value"),
     )
 
 
@@ -119,7 +120,7 @@ def extract_series(records: DataFrame, name: str = DEFAULT_SERIES_NAME) -> DataF
     message = F.concat(F.lit("period is not a year: "), F.coalesce(period, F.lit("NULL")))
     checked_year = F.when(year.isNull(), F.raise_error(message)).otherwise(year)
     text = F.get("pair", 1)
-    value = text.try_cast("double")
+    value = number(text, "double")
     not_a_number = F.concat(F.lit("value is not a number: "), text)
     checked_value = F.when(text.isNotNull() & value.isNull(), F.raise_error(not_a_number)).otherwise(value)
     out = points.select(

@@ -1,17 +1,12 @@
 """Running per-area yearly production totals over a stream of crop rows.
 
-An exact repeat of a row already seen must add nothing however late it
-arrives, so the stream first drops duplicate rows, then sums per
-``(area_code, year)``.  The de-duplication state is keyed by a 128-bit
-fingerprint of the whole row (two independent 64-bit hashes over every
-column and its NULL flag), about 16 bytes per distinct row instead of the
-row itself, kept in RocksDB on local disk rather than the heap.  Two
-different rows share a fingerprint with probability about n^2 / 2^129.
+An exact repeat of a row already seen must add nothing however late it arrives, so rows seen are kept
+in a table by year, as 128-bit fingerprints (two different rows share one with probability about
+n^2 / 2^129).  The stream itself has no state: a batch is compared with the rows of its own
+years only, and adds one row per area and year that it changed.
 
-Each micro-batch emits the keys it changed (update mode); they are written to
-``<sink>/batch_id=<n>``, replacing that folder if a batch is replayed after a
-failure, so the sink is idempotent.
-``read_yearly_totals`` takes each key's latest value.
+Both tables have a folder per batch, which is replaced if the batch is replayed after a failure
+or restart.  ``read_yearly_totals`` adds the changes up.
 """
 
 from __future__ import annotations
@@ -20,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from sheaf.session import path_exists
+
+_SEEN = "_fp1 long, _fp2 long, batch_id long, year int"
 
 
 def with_fingerprint(df: DataFrame) -> DataFrame:
@@ -37,27 +34,40 @@ def with_fingerprint(df: DataFrame) -> DataFrame:
     )
 
 
+def _add_batch(rows: DataFrame, batch_id: int, sink: str) -> None:
+    """Store the rows of a batch that no earlier batch had, and what they add to the totals."""
+    spark = rows.sparkSession
+    fresh = with_fingerprint(rows).dropDuplicates(["_fp1", "_fp2"]).persist()
+    try:
+        # Bounded by the calendar.
+        years = [r["year"] for r in fresh.select("year").distinct().collect()]
+        if not years:
+            return
+        new = fresh
+        if path_exists(spark, f"{sink}/seen"):
+            own_years = F.col("year").isin([y for y in years if y is not None]) | F.col("year").isNull()
+            seen = spark.read.schema(_SEEN).parquet(f"{sink}/seen").where((F.col("batch_id") < batch_id) & own_years)
+            new = fresh.join(seen.select("_fp1", "_fp2"), ["_fp1", "_fp2"], "left_anti")
+        changes = new.groupBy("area_code", "year").agg(F.sum("value").alias("added"))
+        changes.write.mode("overwrite").parquet(f"{sink}/changes/batch_id={batch_id}")
+        marks = new.select("_fp1", "_fp2", "year")
+        marks.write.mode("overwrite").partitionBy("year").parquet(f"{sink}/seen/batch_id={batch_id}")
+    finally:
+        fresh.unpersist()
+
+
 def yearly_totals_stream(
     rows: DataFrame,
     sink_dir: str,
     checkpoint_dir: str,
     element_code: int = 51,
     available_now: bool = True,
-    use_rocksdb: bool = True,
 ) -> StreamingQuery:
     """Start the query over streaming ``rows`` (crop staging columns)."""
-    if use_rocksdb:
-        rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-    chosen = rows.where(F.col("element_code") == F.lit(element_code))
-    distinct = with_fingerprint(chosen).dropDuplicates(["_fp1", "_fp2"])
-    totals = distinct.groupBy("area_code", "year").agg(F.sum("value").alias("total"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_dir.rstrip('/')}/batch_id={batch_id}")
-
+    sink = sink_dir.rstrip("/")
     writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        rows.where(F.col("element_code") == F.lit(element_code))
+        .writeStream.foreachBatch(lambda batch, batch_id: _add_batch(batch, batch_id, sink))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -65,8 +75,6 @@ def yearly_totals_stream(
 
 
 def read_yearly_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Current ``area_code, year, total``: each key's value from its latest batch."""
-    changes = spark.read.parquet(sink_dir)
-    return changes.groupBy("area_code", "year").agg(
-        F.max_by("total", "batch_id").alias("total")
-    )
+    """Current ``area_code, year, total`` of all distinct rows seen."""
+    changes = spark.read.parquet(f"{sink_dir.rstrip('/')}/changes")
+    return changes.groupBy("area_code", "year").agg(F.sum("added").alias("total"))

@@ -3,6 +3,8 @@
 * Sorted (``write_sorted``): rows are range-partitioned and sorted by the
   sort key, so every file covers a narrow key range and Parquet min/max
   statistics let a range scan skip files and row groups.
+* Clustered (``write_clustered``): rows are ordered along a space-filling curve over
+  several columns, so a search by any one of them skips most files.
 * Bucketed (``write_bucketed``): rows of one key sit in one bucket of a
   fixed count, so later grouping or joining on the key needs no exchange.
 * Replicated: small dimensions are broadcast at join time
@@ -16,7 +18,7 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,6 +40,59 @@ def write_sorted(
     ranged.sortWithinPartitions(*sort_by, *split_by).write.mode(mode).parquet(path)
 
 
+#: Each clustered column is cut into so many ranges of about equally many rows, as a power of two.
+_CURVE_BITS = 5
+
+
+def write_clustered(df: DataFrame, path: str, columns: Sequence[str], rows_per_file: int = 1_000_000) -> None:
+    """Write Parquet files that each cover a small part of the range of every one of ``columns``.
+
+    The values of each numeric column are numbered by quantile, and the bits of these numbers are
+    interleaved (Z-order).  There are 64 files at least, since a search by one column has to read
+    about the root of their number.
+    """
+    ranges = 1 << _CURVE_BITS
+    cuts = df.approxQuantile(list(columns), [i / ranges for i in range(1, ranges)], 0.005)
+    curve = F.lit(0)
+    for i, (column, own) in enumerate(zip(columns, cuts)):
+        place = sum((F.coalesce(F.col(column) > cut, F.lit(False)).cast("int") for cut in own), F.lit(0))
+        for bit in range(_CURVE_BITS):
+            one = F.shiftright(place, bit).bitwiseAND(F.lit(1))
+            curve = curve + F.shiftleft(one, bit * len(columns) + i)
+    n_files = max(64, df.count() // rows_per_file)
+    placed = df.withColumn("_curve", curve).repartitionByRange(n_files, "_curve", *columns)
+    placed.drop("_curve").sortWithinPartitions(*columns).write.parquet(path)
+
+
+def search_report(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For every value of each of the integer ``columns``, the rows that a search for it has to read.
+
+    A search reads the files whose span from the least to the largest value includes the one
+    sought (files of ``write_clustered`` are one row group each).  Returns ``searched_by``,
+    ``search_value``, ``n_rows`` of the table, ``n_matching_rows`` and ``n_rows_read``.
+    """
+    one = [F.struct(F.lit(c).alias("searched_by"), F.col(c).alias("search_value")) for c in columns]
+    rows = stored.select(F.col("_metadata.file_path").alias("file"), F.explode(F.array(*one)).alias("s")).select("file", "s.*")
+    counts = rows.groupBy("file", "searched_by", "search_value").agg(F.count(F.lit(1)).alias("n"))
+    files = counts.groupBy("file", "searched_by").agg(
+        F.min("search_value").alias("low"), F.max("search_value").alias("high"), F.sum("n").alias("n")
+    )
+    values = counts.groupBy("searched_by", "search_value").agg(F.sum("n").alias("n_matching_rows"))
+    # A running sum over the ends of all files' spans: they open before the values at their ends and close after.
+    steps = (
+        files.selectExpr("searched_by", "low AS at", "0 AS turn", "n AS step", "NULL AS n_matching_rows")
+        .unionByName(files.selectExpr("searched_by", "high AS at", "2 AS turn", "-n AS step", "NULL AS n_matching_rows"))
+        .unionByName(values.selectExpr("searched_by", "search_value AS at", "1 AS turn", "0L AS step", "n_matching_rows"))
+    )
+    # One row per file and value, not per stored row.
+    order = Window.partitionBy("searched_by").orderBy("at", "turn")
+    total = F.sum("n_matching_rows").over(Window.partitionBy("searched_by"))
+    summed = steps.select("*", F.sum("step").over(order).alias("n_rows_read"), total.alias("n_rows"))
+    return summed.where("turn = 1").select(
+        "searched_by", F.col("at").alias("search_value"), "n_rows", "n_matching_rows", "n_rows_read"
+    )
+
+
 def write_bucketed(
     df: DataFrame,
     table: str,

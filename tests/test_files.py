@@ -150,3 +150,31 @@ def test_late_flag_file_adds_its_rows(spark, tmp_dir):
     assert arrive("b", "flag,description") == [("A", "Reported")]
     assert arrive("c", "flag,description\nA,Revised\nA,Reported") == [
         ("A", "Reported"), ("A", "Reported"), ("A", "Revised")]
+
+
+def test_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_dir):
+    lines = ['"a\nheader","n",note']
+    for i in range(6000):
+        note = ('"He said ""no""\n\n, then\r\nleft"', "plain", '"one, two"', "é" * (i % 7), f'"{"x" * 40}\n"')[i % 5]
+        lines.append(f"{i},{i / 8},{note}")
+    # One record longer than a block.
+    lines.insert(3000, '-1,0.5,"' + "long\n" * 9000 + '"')
+    path = _write(f"{tmp_dir}/big.csv", "\n".join(lines).encode() + b"\n\n")
+    schema = struct("id INT, v DOUBLE, note STRING")
+    whole = read_csv_files(spark, path, schema, multi_line=True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        split = read_csv_files(spark, path, schema, multi_line=True, split_bytes=16_000)
+        assert split.rdd.getNumPartitions() > 8
+        assert _rows(split) == _rows(whole) and split.count() == 6001
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+@pytest.mark.parametrize("text", ["12.5d", "0x1p3", "NaN", "1,5"])
+def test_only_plain_numbers_load(spark, tmp_dir, text):
+    path = _write(f"{tmp_dir}/n.csv", f'v,w\n1.5e3,x\n"{text}",y\n'.encode())
+    with pytest.raises(Exception, match="not a number"):
+        read_csv_files(spark, path, struct("v DOUBLE, w STRING")).collect()

@@ -33,7 +33,7 @@ def test_repeated_index_year_counts_once_for_temperature(spark):
     temps = spark.createDataFrame([(y, float(y)) for y in range(2000, 2005)], "year int, average_temperature double")
     index = spark.createDataFrame([(y, 1.0 * y) for y in (2000, 2000, 2001)], "year int, value double")
     row = analytics.production_correlation(fact, temps, index).first()
-    assert (row.n_temperature, row.n_index) == (5, 3)
+    assert (row.n_temperature, row.n_index) == (5, 2)
 
 
 def test_yield_without_production_is_inconsistent(spark):

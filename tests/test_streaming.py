@@ -5,7 +5,7 @@ from collections import Counter
 
 from sheaf.schema import CROP_OBSERVATIONS
 from sheaf.sources.csv_files import write_csv
-from sheaf.streaming import stage_crop_stream
+from sheaf.streaming import read_yearly_totals, stage_crop_stream, yearly_totals_stream
 from tests import fixture
 
 
@@ -24,3 +24,20 @@ def test_stop_during_batches_then_resume(spark, tmp_dir):
     got = Counter(tuple(r) for r in spark.read.parquet(target).collect())
     want = Counter(tuple(r) for r in rows.collect() for _ in range(4))
     assert got == want
+
+
+def test_totals_ignore_repeats_of_any_batch(spark, tmp_dir):
+    # Made-up rows; the second file repeats one of the first, and the stream is restarted between them.
+    columns = "area_code int, year int, element_code int, value double, note string"
+    sink, checkpoint = f"{tmp_dir}/totals", f"{tmp_dir}/checkpoint"
+    files = [
+        [(1, 2000, 51, 5.0, None), (1, 2000, 51, 5.0, "x"), (1, 2001, 51, None, None), (1, 2000, 31, 9.0, None)],
+        [(1, 2000, 51, 5.0, None), (1, 1999, 51, 2.0, None), (2, 2000, 51, 1.0, None)],
+        [(1, 2001, 51, 4.0, None), (1, 2000, 51, 5.0, "x")],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(f"{tmp_dir}/in/{i}")
+        stream = spark.readStream.schema(columns).parquet(f"{tmp_dir}/in/*")
+        yearly_totals_stream(stream, sink, checkpoint).awaitTermination()
+    found = {(r.area_code, r.year): r.total for r in read_yearly_totals(spark, sink).collect()}
+    assert found == {(1, 2000): 10.0, (1, 2001): 4.0, (1, 1999): 2.0, (2, 2000): 1.0}
