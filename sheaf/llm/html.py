@@ -35,6 +35,8 @@ AROUND_NAMES = re.compile(
 #: Elements that mark the main text outright.
 MAIN = frozenset(["article", "main"])
 SECTIONS = frozenset("html body div section td blockquote".split()) | MAIN | AROUND
+#: Headings inside an article.
+_TITLES = frozenset(["h2", "h3", "h4", "h5", "h6"])
 #: Elements inside a line of text; all others start a new block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -44,8 +46,9 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 #: What an opening tag closes, if it is open in the same section.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
+#: Quotes count only around a value, behind "="; a stray one doesn't hide the end of its tag.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)",
     re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
@@ -205,13 +208,17 @@ def _list_path(path: tuple[str, ...]) -> tuple[str, ...]:
     return path[: next((i + 1 for i, t in enumerate(path) if t in ("ul", "ol", "dl")), len(path))]
 
 
-def _without_link_lists(found: list[tuple[_Block, str]]) -> list[str]:
-    """Texts without lists of links: neighbours on one path, nearly all link text, with a ratio below the rest."""
+def _without_menus(found: list[tuple[_Block, str]]) -> list[str]:
+    """Texts without lists of links: neighbours on one path, nearly all link text, with a ratio below the rest.
+
+    A list under a heading of its own, such as the sources of an article, belongs to the text.
+    """
     runs = [list(run) for _, run in groupby(found, key=lambda x: _list_path(x[0].path))]
-    links = [
-        len(run) > 1 and sum(b.linked for b, _ in run) >= 0.9 * sum(len(t.replace(" ", "")) for _, t in run)
-        for run in runs
-    ]
+    links = []
+    for i, run in enumerate(runs):
+        titled = i > 0 and not _TITLES.isdisjoint(runs[i - 1][-1][0].path)
+        linked, size = sum(b.linked for b, _ in run), sum(len(t.replace(" ", "")) for _, t in run)
+        links.append(len(run) > 1 and not titled and linked >= 0.9 * size)
     if not any(links):
         return [t for _, t in found]
     rest = [_mass(t) for run, is_links in zip(runs, links) if not is_links for _, t in run]
@@ -253,7 +260,7 @@ def main_text(html: str) -> str:
     scores = {s: float(np.mean(v)) for s, v in fused.items()}
     least = min(max(scores.values()), float(np.std(smooth)))
     kept = [x for x, s, o in zip(found, section, outside) if not o and scores[s] >= least]
-    return "\n".join(_without_link_lists(kept))
+    return "\n".join(_without_menus(kept))
 
 
 def extract_text(html: Column) -> Column:

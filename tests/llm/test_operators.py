@@ -296,3 +296,14 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     judged = rows.join(labels, "doc_id").toPandas()
     assert ((judged.predicted == judged.toxic).mean() > 0.97) and judged.score.between(0, 1).all()
+
+
+def test_sources_under_a_heading_stay():
+    links = "<li><a href=/a>First title</a></li><li><a href=/b>Second title</a></li>"
+    page = f"<article><p>A long line, with text.</p><h2>Sources</h2><ul>{links}</ul></article>"
+    assert html.main_text(page) == "A long line, with text.\nSources\nFirst title\nSecond title"
+
+
+@pytest.mark.parametrize("tag", ['p class="a""', "p title=it's", 'p class="a', 'p "', "p a='x>y'", 'p a = "x>y"'])
+def test_stray_quotes_in_a_tag_hide_no_text(tag):
+    assert html.main_text(f"<article><{tag}>One.</p><p>Two.</p></article>") == "One.\nTwo."
