@@ -25,6 +25,8 @@ from sheaf.plans.dimensions import (
     temperature_dim,
 )
 from sheaf.plans.fact import all_areas_fact, append_to_fact, crop_fact
+from sheaf.plans.flag_history import current_flags, flag_history
+from sheaf.plans.observations import production_change, settle_observations
 from sheaf.plans.refresh import (
     RawInputs,
     count_gate,
@@ -311,6 +313,24 @@ def build_all_areas_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark, "crop_production_all_areas", fact)
 
 
+def track_flag_definitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every description each flag has had; stored with the flag dimension of the current ones."""
+    history = materialize(flag_history(read_raw(spark, source_dir, "flag_csv")), "flag-history")
+    history = flag_history(read_raw(spark, source_dir, "flag_updates_csv"), history)
+    warehouse = shared_warehouse(spark)
+    with warehouse.running() as run:
+        tables = {"flag_history": warehouse.write(run, "flag_history", history)}
+        stored = warehouse.read_run(run, "flag_history")
+        tables["flag"] = warehouse.write_spec(run, SPECS["flag"], current_flags(stored))
+    warehouse.publish(tables, run_id=run)
+    return stored
+
+
+def settle_crop_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One settled figure per observation, stored and read back."""
+    return _store(spark, "crop_settled", settle_observations(_crop(spark, source_dir)), ("area_code", "item_code"))
+
+
 def number_all_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every crop row of all areas with a dense, repeatable ``row_id``."""
     order = [
@@ -490,6 +510,11 @@ def production_trend_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.production_trend_by_area(_crop(spark, source_dir).distinct())
 
 
+def production_change_by_cause(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change in each area's and crop's production, split into the parts of harvested area and yield."""
+    return production_change(settle_crop_observations(spark, source_dir))
+
+
 def top_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten most produced items of the target area."""
     return analytics.top_items(_fact_rows(spark, source_dir), _item(spark, source_dir))

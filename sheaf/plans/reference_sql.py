@@ -714,6 +714,46 @@ FROM fit""",
 
 CSV_SKIP_HEADER_LINES = STAGE_TEMPERATURE.replace("WHERE line_no > 1", "WHERE line_no > 3")
 
+_SETTLED = """
+figures AS (
+  SELECT *, coalesce(note = 'Revised figure', false) AS revised,
+         max(CASE WHEN value IS NOT NULL AND note = 'Revised figure' THEN 1 ELSE 0 END)
+           OVER (PARTITION BY area_code, item_code, element_code, year) = 1 AS has_revised
+  FROM crop_observations),
+pairs AS (
+  SELECT DISTINCT area_code, item_code, element_code, year, value, unit, has_revised FROM figures
+  WHERE value IS NOT NULL AND revised = has_revised),
+counted AS (
+  SELECT area_code, item_code, element_code, year, count(*) AS n_pairs, min(value) AS value, min(unit) AS unit,
+         bool_or(has_revised) AS has_revised
+  FROM pairs GROUP BY ALL),
+settled AS (
+  SELECT o.area_code, o.item_code, o.element_code, o.year,
+         CASE WHEN n_pairs = 1 THEN c.value END AS value, CASE WHEN n_pairs = 1 THEN c.unit END AS unit,
+         CASE WHEN n_pairs IS NULL THEN 'missing' WHEN n_pairs > 1 THEN 'conflict'
+              WHEN has_revised THEN 'revised' ELSE 'reported' END AS state,
+         o.n_rows
+  FROM (SELECT area_code, item_code, element_code, year, count(*) AS n_rows FROM crop_observations GROUP BY ALL) o
+  LEFT JOIN counted c USING (area_code, item_code, element_code, year))"""
+
+SETTLE_CROP_OBSERVATIONS = _with(_SETTLED, select="SELECT * FROM settled")
+
+PRODUCTION_CHANGE_BY_CAUSE = _with(
+    _SETTLED,
+    """
+years AS (
+  SELECT p.area_code, p.item_code, p.year, p.value AS p, a.value AS a, p.value / a.value AS y,
+         row_number() OVER (PARTITION BY p.area_code, p.item_code ORDER BY p.year) AS n
+  FROM settled p JOIN settled a USING (area_code, item_code, year)
+  WHERE p.element_code = 51 AND a.element_code = 31 AND p.value IS NOT NULL AND a.value > 0)""",
+    select="""
+SELECT t.area_code, t.item_code, min(t.year) AS first_year, max(t.year) AS last_year, count(*) AS n_years,
+       arg_max(t.p, t.year) - arg_min(t.p, t.year) AS change,
+       sum((t.a - b.a) * (t.y + b.y) / 2) AS area_effect, sum((t.y - b.y) * (t.a + b.a) / 2) AS yield_effect
+FROM years t LEFT JOIN years b ON b.area_code = t.area_code AND b.item_code = t.item_code AND b.n = t.n - 1
+GROUP BY t.area_code, t.item_code HAVING count(*) >= 2""",
+)
+
 # Query name -> reference SQL.
 QUERIES = {
     "stage_temperature": STAGE_TEMPERATURE,
@@ -767,4 +807,6 @@ QUERIES = {
     "temperature_anomaly_by_year": TEMPERATURE_ANOMALY_BY_YEAR,
     "lagged_index_correlation": LAGGED_INDEX_CORRELATION,
     "production_climate_regression": PRODUCTION_CLIMATE_REGRESSION,
+    "settle_crop_observations": SETTLE_CROP_OBSERVATIONS,
+    "production_change_by_cause": PRODUCTION_CHANGE_BY_CAUSE,
 }

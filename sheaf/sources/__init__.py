@@ -2,8 +2,8 @@
 
 ``read_raw`` opens one raw input of a source folder.  The folder holds one
 Parquet dataset per input: ``crop_observations`` (typed rows),
-``temperature_csv`` and ``flag_csv`` (raw CSV lines with their file name and
-line number), ``series_lines`` (JSON Lines text) and ``area_countries`` (the country
+``temperature_csv``, ``flag_csv`` and ``flag_updates_csv`` (raw CSV lines with their file
+name and line number), ``series_lines`` (JSON Lines text) and ``area_countries`` (the country
 whose temperatures apply to a crop area).
 """
 
@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_INPUTS = ("crop_observations", "temperature_csv", "flag_csv", "series_lines", "area_countries")
+RAW_INPUTS = (
+    "crop_observations", "temperature_csv", "flag_csv", "flag_updates_csv", "series_lines", "area_countries",
+)
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

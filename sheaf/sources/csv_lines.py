@@ -99,14 +99,18 @@ def load_lines(
     skip_lines: int = 1,
     raw_col: str = "raw",
     sep: str = ",",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Strict load: the typed rows, or a failed job at the first malformed line.
 
+    Columns of ``lines`` named in ``keep`` come first, as they are.
+
     Every output column carries the check (evaluated once per row), so any
     write or read of a column parses and checks every line.  A filter would
     be pushed below the parse by the optimizer and parse each line twice.
     """
-    parsed = parse_lines(lines, fields, skip_lines, raw_col, sep)
+    place = ("file_name", "line_no")
+    parsed = parse_lines(lines, fields, skip_lines, raw_col, sep, (*place, *(c for c in keep if c not in place)))
     message = F.concat(
         F.lit("malformed CSV line "),
         F.col("file_name"),
@@ -118,7 +122,8 @@ def load_lines(
     )
     bad = F.col("reason").isNotNull()
     return parsed.select(
-        *[F.when(bad, F.raise_error(message)).otherwise(F.col(f.name)).alias(f.name) for f in fields]
+        *keep,
+        *[F.when(bad, F.raise_error(message)).otherwise(F.col(f.name)).alias(f.name) for f in fields],
     )
 
 

@@ -212,7 +212,7 @@ class Warehouse:
         current, schemas = dict(manifest["tables"]), dict(manifest.get("schemas", {}))
         current.update(tables)
         for name, path in tables.items():
-            newest = path if isinstance(path, str) else path[-1]
+            newest = path if isinstance(path, str) else next(reversed(path), None)
             if newest in self._schemas:
                 schemas[name] = self._schemas[newest]
             else:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_INPUTS = ("crop_observations", "temperature_csv", "flag_csv", "series_lines")
+RAW_INPUTS = ("crop_observations", "temperature_csv", "flag_csv", "flag_updates_csv", "series_lines")
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

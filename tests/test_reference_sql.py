@@ -59,6 +59,8 @@ JOBS = {
     "temperature_anomaly_by_year": jobs.temperature_anomaly_by_year,
     "lagged_index_correlation": jobs.lagged_index_correlation,
     "production_climate_regression": jobs.production_climate_regression,
+    "settle_crop_observations": jobs.settle_crop_observations,
+    "production_change_by_cause": jobs.production_change_by_cause,
 }
 
 
@@ -86,6 +88,7 @@ ODD = [
     "check_fact_foreign_keys", "list_item_name_conflicts", "temperature_by_country_year",
     "scan_series_catalog", "extract_chem_series", "yield_consistency_check", "flag_mix_by_year",
     "temperature_anomaly_by_year", "lagged_index_correlation", "production_climate_regression",
+    "settle_crop_observations", "production_change_by_cause",
 ]
 
 
