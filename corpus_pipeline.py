@@ -13,6 +13,10 @@ from sheaf.llm import decontaminate, jobs, lines, simhash, toxicity
 from sheaf.session import materialize
 
 
+#: Benchmark items of fewer words are too common in ordinary text to condemn a document.
+LEAST_ITEM_WORDS = 5
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the toxicity classifier accepts."""
     model = jobs.fit_toxicity(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
@@ -21,14 +25,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, without runs of lines that an earlier document or line has already."""
-    cleaned = lines.remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(docs.columns)
+    # Other columns must not clash with those that the operator adds.
+    plain = docs.toDF(*(c if c in ("doc_id", "text") else f"kept_{c}" for c in docs.columns))
+    cleaned = lines.remove_repeated_lines(plain).select(plain.columns).toDF(*docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Rows repeated with the same id and text are one document.
+    Rows repeated with the same id and text are one document.  Rows without an id stay.
     """
     groups = simhash.near_duplicates(docs, width=3, distance=3)
     kept = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
@@ -36,10 +42,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
+    """Documents that hold no passage of the benchmark.
+
+    Texts are judged, not ids, so rows without an id, or that share one, each get their own answer.
+    Items of fewer than ``LEAST_ITEM_WORDS`` words are left out.
+    """
     benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
-    hit = decontaminate.contamination(docs, benchmark).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    items = benchmark.where(F.size(decontaminate.words(F.col("text"))) >= LEAST_ITEM_WORDS)
+    own = F.md5(F.col("text").cast("binary"))
+    found = decontaminate.contamination(docs.select(own.alias("__text"), "text"), items, key="__text")
+    hit = found.where("n_hit > 0").select("__text").distinct()
+    return docs.withColumn("__text", own).join(hit, "__text", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
