@@ -57,7 +57,14 @@ from sheaf.sources.series import (
     series_catalog,
 )
 from sheaf.tables.catalog import create_tables, insert_by_name, scan_tables
-from sheaf.tables.layout import pruning_report, search_report, write_bucketed, write_clustered, write_sorted
+from sheaf.tables.layout import (
+    bucket_count,
+    pruning_report,
+    search_report,
+    write_bucketed,
+    write_clustered,
+    write_sorted,
+)
 from sheaf.tables.warehouse import Warehouse
 
 # ---------------------------------------------------------------- inputs
@@ -445,9 +452,11 @@ def create_and_scan_tables(spark: SparkSession, source_dir: str, database: str |
 
 
 def write_fact_bucketed_by_item(
-    spark: SparkSession, source_dir: str, n_buckets: int = 16
+    spark: SparkSession, source_dir: str, n_buckets: int | None = None
 ) -> DataFrame:
     """The fact saved bucketed by item and sorted by year, read back from the catalog."""
+    # Counted from the files' footers; the fact has hardly more rows than its source.
+    n_buckets = n_buckets or bucket_count(_crop(spark, source_dir).count())
     path = scratch_path(spark, "fact-bucketed")
     table = f"crop_production_bucketed_{path.rsplit('-', 1)[-1][:12]}"
     write_bucketed(_fact(spark, source_dir), table, path, "item_code", n_buckets, ["year"])

@@ -93,6 +93,17 @@ def search_report(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def bucket_count(n_rows: int, rows_each: int = 4_000_000, least: int = 16) -> int:
+    """Buckets for a table of ``n_rows``, so that one bucket is a comfortable task at any size.
+
+    Doubled in steps, so that tables of similar size can be joined without a shuffle.
+    """
+    buckets = least
+    while buckets * rows_each < n_rows:
+        buckets *= 2
+    return buckets
+
+
 def write_bucketed(
     df: DataFrame,
     table: str,

@@ -10,7 +10,7 @@ from sheaf.operators.profile import rows_fingerprint
 from sheaf.plans import jobs
 from sheaf.plans.refresh import refresh_star_schema
 from sheaf.sources.json_fields import infer_fields, read_with_fields
-from sheaf.tables.layout import search_report, write_clustered
+from sheaf.tables.layout import bucket_count, search_report, write_clustered
 from sheaf.tables.warehouse import Warehouse
 
 
@@ -68,3 +68,12 @@ def test_unchanged_sources_write_nothing(spark, data_dir, tmp_dir):
     refresh_star_schema(spark, warehouse, more, only_changed=True)
     changed = {name for name, path in warehouse.published().items() if path != before[name]}
     assert changed == {"stage_crop_production", "item", "element", "crop_production"}
+
+
+def test_buckets_follow_the_size(spark, data_dir, monkeypatch):
+    assert [bucket_count(n) for n in (0, 64_000_000, 64_000_001, 10**11)] == [16, 16, 32, 32768]
+    monkeypatch.setattr(jobs, "bucket_count", lambda n: bucket_count(n, rows_each=n // 20, least=1))
+    fact = jobs.write_fact_bucketed_by_item(spark, f"{data_dir}/sf0.001")
+    by_item = fact.groupBy("item_code").count()
+    assert "Exchange" not in by_item._jdf.queryExecution().executedPlan().toString()
+    assert by_item.rdd.getNumPartitions() == 32
