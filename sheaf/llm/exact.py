@@ -12,29 +12,31 @@ from pyspark.sql import functions as F
 
 from sheaf.llm.text import lower_ascii
 from sheaf.session import materialize, scratch_path
+from sheaf.tables.layout import bucket_count
 
 
 class DigestIndex:
     """Digests of all texts seen so far, each with the id of the row that was kept for it.
 
-    ``buckets`` fixes the index's layout when its table is first written.  Size it so
-    that one bucket of the full index (about 60 bytes a text) is a comfortable task.
+    ``buckets`` fixes the index's layout when its table is first written; by default it follows
+    the size of the first batch.  Where that is a small part of what will come, size it so that
+    one bucket of the full index (about 60 bytes a text) is a comfortable task.  An index that
+    exists keeps its folder and its buckets.
     """
 
-    def __init__(self, spark: SparkSession, table: str, path: str | None = None, buckets: int = 32):
+    def __init__(self, spark: SparkSession, table: str, path: str | None = None, buckets: int | None = None):
         self.spark, self.table, self.buckets = spark, table, buckets
         self.path = path or scratch_path(spark, "digest-index")
 
+    def _stored_buckets(self) -> int:
+        facts = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table}")
+        return int(facts.where("col_name = 'Num Buckets'").first()["data_type"])
+
     def _append(self, fresh: DataFrame) -> None:
-        (
-            fresh.repartition(self.buckets, "digest")
-            .write.format("parquet")
-            .mode("append")
-            .option("path", self.path)
-            .bucketBy(self.buckets, "digest")
-            .sortBy("digest")
-            .saveAsTable(self.table)
-        )
+        writer = fresh.repartition(self.buckets, "digest").write.format("parquet").mode("append")
+        if not self.spark.catalog.tableExists(self.table):
+            writer = writer.option("path", self.path)
+        writer.bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table)
 
     def add(self, rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """De-duplicate ``rows`` against the index and themselves, and remember their texts.
@@ -54,8 +56,10 @@ class DigestIndex:
             F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
         )
         if not self.spark.catalog.tableExists(self.table):
+            self.buckets = self.buckets or bucket_count(digests.count(), least=32)
             # With an empty table to join, the first batch takes the same way as all later ones.
             self._append(groups.select("digest", "keep_id").limit(0))
+        self.buckets = self._stored_buckets()
         known = self.spark.table(self.table)
         fresh = groups.join(known.hint("merge"), "digest", "left_anti")
         groups = groups.join(

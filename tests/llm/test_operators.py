@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sheaf.llm import bpe, chat, components, decontaminate, exact, html, jobs, lines, passages, secrets, simhash
+from sheaf.tables.layout import bucket_count
 
 LONG = "".join(f"word{i * i % 977} " for i in range(4000))
 TEXTS = [None, "", " ", "A b c d", "a B c d", "É a b c", "x", LONG, LONG, "lead " + LONG[500:9000] + " tail", "a " * 900]
@@ -71,6 +72,15 @@ def test_first_batch_is_merged_with_the_index(spark, docs, monkeypatch):
     assert re.search(r"SortMergeJoin .*LeftAnti", plans[-1]) and "Bucketed: true" in plans[-1]
 
 
+def test_index_is_laid_out_for_its_size(spark, docs, monkeypatch):
+    monkeypatch.setattr(exact, "bucket_count", lambda n, least: bucket_count(n, rows_each=3, least=2))
+    exact.DigestIndex(spark, "digests_by_size").add(docs)
+    assert docs.count() == 12 and exact.DigestIndex(spark, "digests_by_size")._stored_buckets() == 4
+    # A later batch keeps to the table's layout, whatever it asks for.
+    exact.DigestIndex(spark, "digests_by_size", buckets=64).add(docs)
+    assert spark.table("digests_by_size").groupBy("digest").count().rdd.getNumPartitions() == 4
+
+
 def test_passages(docs, given):
     for df in (docs, given, given.limit(0)):
         rows = [(k, t.encode()) for k, t in texts_of(df)]
