@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheaf.llm.components import connected_components
@@ -117,12 +117,11 @@ def _prints(text: Column, width: int) -> Column:
 def _compared(left: Column, right: Column, width: int, percent: int, differences: bool = False) -> Column:
     """Whether the sets of shingles of two texts are similar, as ``near``.
 
-    With ``differences`` also how ``left`` differs from ``right``, the hub: ``whole`` holds all shingles
-    that only one of them has, unless they are similar, and ``some`` enough of them for this: if
-    two texts are similar and one is not similar to the hub, ``some`` of either text and ``whole`` of
-    the other, dissimilar one have a shingle in common, and so have ``some`` of two dissimilar ones.
+    With ``differences`` also how ``left`` differs from ``right``, the hub: ``differs`` holds all shingles
+    that only one of them has.  A text that is similar to ``left``, but not to the hub, has more than
+    ``spare`` of these differences as well.
     """
-    fields = [("near", pa.bool_()), ("whole", pa.list_(pa.int64())), ("some", pa.list_(pa.int64()))]
+    fields = [("near", pa.bool_()), ("differs", pa.list_(pa.int64())), ("spare", pa.int64())]
     fields = fields if differences else fields[:1]
 
     def compare(a: np.ndarray, b: np.ndarray) -> dict:
@@ -131,12 +130,9 @@ def _compared(left: Column, right: Column, width: int, percent: int, differences
         near = 100 * shared >= percent * (len(a) + len(b) - shared)
         if not differences:
             return {"near": near}
-        # What the hub lacks comes first: it is rarer than what the hub has.
-        whole = np.concatenate([a[own], b[~np.isin(b, a, assume_unique=True)]]).view(np.int64)
-        # A similar pair shares more differences than this.
-        common = len(whole) * (100 + percent) + (100 - percent) * (len(b) - len(a))
-        some = whole[: len(whole) - max(common // (2 * (100 + percent)), 0)]
-        return {"near": near, "whole": [] if near else whole, "some": some}
+        differs = np.concatenate([a[own], b[~np.isin(b, a, assume_unique=True)]]).view(np.int64)
+        common = len(differs) * (100 + percent) + (100 - percent) * (len(b) - len(a))
+        return {"near": near, "differs": differs, "spare": max(common // (2 * (100 + percent)), 0)}
 
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         reader, last = WordReader(), (None, None)
@@ -149,7 +145,7 @@ def _compared(left: Column, right: Column, width: int, percent: int, differences
                 out.append(compare(_sets(reader.read([a.as_py() or b""]), 1, width)[0], last[1]))
             yield pa.array(out, pa.struct(fields))
 
-    kind = "struct<near:boolean,whole:array<long>,some:array<long>>" if differences else "struct<near:boolean>"
+    kind = "struct<near:boolean,differs:array<long>,spare:long>" if differences else "struct<near:boolean>"
     return F.arrow_udf(run, kind)(left.cast("binary"), right.cast("binary"))
 
 
@@ -169,7 +165,8 @@ def _links(rows: DataFrame, docs: DataFrame, width: int, percent: int, crowd: in
     In every band, the member with the most company, the hub, is compared with all others, which
     connects a large group of near copies at once.  Where that leaves several groups, members of
     different groups are compared with each other: in a band of up to ``crowd`` members all of them,
-    in a larger one those that differ from the hub in the same shingles.
+    in a larger one those that differ from the hub in the same shingles.  Similar members share so
+    many differences that each may leave out its most common ones.
     """
     links = docs.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
 
@@ -203,22 +200,31 @@ def _links(rows: DataFrame, docs: DataFrame, width: int, percent: int, crowd: in
     pairs = few.join(other, "band").where((F.col("node") < F.col("b")) & (F.col("group") != F.col("group2")))
     confirm(pairs.where(fits("n", "n2")).select(F.col("node").alias("a"), "b"))
 
-    many = rest.where(F.col("size") > crowd).select(F.col("node").alias("a"), F.col("hub").alias("b"), "group")
+    many = rest.where(F.col("size") > crowd).select(F.col("node").alias("a"), F.col("hub").alias("b"), "n", "group")
     differ = _compared(F.col("text_a"), F.col("text_b"), width, percent, differences=True)
-    compared = _with_texts(many.distinct(), docs).select("a", "b", "group", differ.alias("d"))
-    compared = stored(compared.select("a", "b", "group", "d.*"))
-    far = compared.where("NOT near")
-
-    def listed(members: DataFrame, shingles: str) -> DataFrame:
-        return members.select("a", "b", "group", F.explode(shingles).alias("shingle"))
+    compared = _with_texts(many.distinct(), docs).select("a", "b", "n", "group", differ.alias("d"))
+    compared = stored(compared.select("a", "b", "n", "group", "d.*"))
+    size = F.size("differs").alias("m")
+    listed = compared.select("a", "b", "n", "group", "near", "spare", size, F.explode("differs").alias("shingle"))
+    # Members similar to the hub are connected already, so only differences of the others count.
+    counts = listed.groupBy("b", "shingle").agg(F.count_if(~F.col("near")).alias("far"), F.count("a").alias("all"))
+    common = stored(counts.where("far > 0 AND all > 1").drop("all"))
+    commonest = Window.partitionBy("a", "b").orderBy(F.desc("far"), F.desc("shingle"))
+    shared = stored(listed.join(common, ["b", "shingle"]).withColumn("place", F.row_number().over(commonest)))
+    far, rare = shared.where("NOT near"), shared.where("place > spare")
 
     def meet(left: DataFrame, right: DataFrame) -> DataFrame:
-        right = right.select("b", "shingle", F.col("a").alias("c"), F.col("group").alias("group2"))
-        both = left.join(right, ["b", "shingle"]).where(F.col("group") != F.col("group2"))
+        other = {"a": "c", "n": "n2", "m": "m2", "group": "group2", "place": "place2"}
+        both = left.join(right.select("b", "shingle", *(F.col(x).alias(y) for x, y in other.items())), ["b", "shingle"])
+        # At the rarest difference that two members share, the places bound how many they share in all.
+        enough = (100 + percent) * (F.col("m") + F.col("m2")) - (100 - percent) * (F.col("n") + F.col("n2"))
+        most = 2 * (100 + percent) * F.least("place", "place2")
+        both = both.where((F.col("group") != F.col("group2")) & fits("n", "n2") & (most >= enough))
         return both.select(F.least("a", "c").alias("a"), F.greatest("a", "c").alias("b"))
 
-    some = listed(far, "some")
-    confirm(meet(listed(far, "whole"), listed(compared.where("near"), "some")).unionByName(meet(some, some)))
+    # A member similar to the hub may share few differences with one that is not: that one's all count.
+    rare_far = rare.where("NOT near")
+    confirm(meet(rare.where("near"), far).unionByName(meet(rare_far, rare_far)))
     return links
 
 
