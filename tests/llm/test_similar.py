@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from sheaf.llm import minhash, phrases
+from sheaf.llm.components import connected_components
 from sheaf.llm.words import PART, WordReader
 
 RNG = random.Random(3)
@@ -56,6 +57,19 @@ def test_similar_documents(spark, crowd):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_within_one_crowded_band(spark):
+    """All texts share a passage and one band: what the hub does not link, shared differences must find."""
+    passage = " ".join(RNG.choices(VOCABULARY, k=300))
+    families = [f"{passage} " + " ".join(RNG.choices(VOCABULARY, k=RNG.randint(80, 250))) for _ in range(12)]
+    rows = list(enumerate((edited(text, share) for text in families for share in (0.002, 0.004, 0.006, 0.02)), 1))
+    want = groups_of(rows, 85)
+    members = spark.createDataFrame([(key, size, 0) for key, (size, _) in want.items()], "node long, n long, band long")
+    links = minhash._links(members, spark.createDataFrame(rows, "id long, text string"), 5, 85, crowd=1)
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert len(set(found.values())) > 5
+    assert {key: found.get(key, key) for key, _ in rows} == {key: group for key, (_, group) in want.items()}
+
+
 def test_words_of_very_long_texts():
     text = (b"Word " * (PART // 4) + b"x" * (2 * PART) + b" end. next").replace(b"Word Word", b"A\tb", 3)
     words = WordReader(b" \t", b".\n").read([b"", b"lone", text, b"\n"])
