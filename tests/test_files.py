@@ -7,7 +7,7 @@ import pytest
 from sheaf.plans.fact import fact_observations, merge_delivery
 from sheaf.plans.refresh import StopAfter, file_inputs, refresh_star_schema
 from sheaf.plans.staging import stage_crop_files
-from sheaf.schema import CROP_OBSERVATIONS, struct
+from sheaf.schema import CROP_OBSERVATIONS, SPECS, struct
 from sheaf.sources.csv_files import read_csv_files, write_csv
 from sheaf.sources.text_files import read_lines
 from sheaf.streaming import stage_flag_stream
@@ -105,6 +105,20 @@ def test_load_tasks_grow_with_the_rows(spark, tmp_dir):
         spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
+def test_staged_crop_rows_stay_in_the_task_that_loads_them(spark, tmp_dir):
+    rows = spark.createDataFrame(fixture.CROP, CROP_OBSERVATIONS).repartition(3)
+    write_csv(rows, f"{tmp_dir}/csv", compression="gzip")
+    assert all(f.endswith((".csv.gz", "_SUCCESS", ".crc")) for f in os.listdir(f"{tmp_dir}/csv"))
+    assert _rows(stage_crop_files(spark, f"{tmp_dir}/csv")) == _rows(rows)
+
+    Warehouse(spark, tmp_dir).write_spec("run", SPECS["stage_crop_production"], rows)
+    stored = spark.read.parquet(f"{tmp_dir}/runs/run/stage_crop_production")
+    files = [spark.read.parquet(f).collect() for f in stored.inputFiles()]
+    assert all([r.year for r in rows] == sorted(r.year for r in rows) for rows in files)
+    parts = rows.rdd.glom().collect()
+    assert sorted(sorted(map(repr, f)) for f in files) == sorted(sorted(map(repr, p)) for p in parts if p)
+
+
 def test_merged_delivery_keeps_known_keys(spark, tmp_dir):
     warehouse = Warehouse(spark, f"{tmp_dir}/wh")
     temperature = spark.createDataFrame([(7, 1961)], "temperature_id BIGINT, year INT")
