@@ -3,6 +3,7 @@
 from sheaf.operators.aggregates import (
     change_from_previous,
     competition_rank,
+    distinct_rows,
     top_k,
     top_k_per_group,
     totals,
@@ -24,6 +25,7 @@ __all__ = [
     "QualityGateError",
     "change_from_previous",
     "competition_rank",
+    "distinct_rows",
     "foreign_keys",
     "gate",
     "lookup_join",

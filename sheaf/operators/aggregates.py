@@ -34,6 +34,23 @@ def change_from_previous(
     )
 
 
+#: A task that removes repeats holds about so many rows.
+_ROWS_PER_TASK = 1_000_000
+
+
+def distinct_rows(df: DataFrame, by: Sequence[str], n_rows: int = 0) -> DataFrame:
+    """``df`` without exact repeats, NULLs equal; ``by`` names filled columns with many values.
+
+    Rows are dealt out before repeats are looked for, not after: with few repeats, each task
+    that reads the rows would else keep nearly all of them in memory.  Where more than
+    ``spark.sql.shuffle.partitions`` tasks are needed for ``n_rows``, there are more.
+    """
+    needed = n_rows // _ROWS_PER_TASK + 1
+    enough = needed <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartition(*by) if enough else df.repartition(needed, *by)
+    return dealt.distinct()
+
+
 def top_k(
     df: DataFrame, k: int, order: Sequence, rank_col: str = "rank"
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Physical plans: replicated dimensions, pushed filters, no Python in the hot path."""
 
+from sheaf.operators.aggregates import distinct_rows
 from sheaf.plans import jobs
 
 
@@ -56,3 +57,13 @@ def test_number_all_observations_has_no_single_partition_window(spark, data_dir)
     df = jobs.number_all_observations(spark, f"{data_dir}/sf0.001")
     plan = _explain(df)
     assert "SinglePartition" not in plan.split("== Physical Plan ==")[1].split("BroadcastExchange")[0]
+
+
+def test_repeats_are_removed_after_rows_are_dealt_out(spark, data_dir):
+    crop = jobs._crop(spark, f"{data_dir}/sf0.001")
+    found = jobs.distinct_crop_observations(spark, f"{data_dir}/sf0.001")
+    assert found.count() == crop.distinct().count()
+    # Plans are printed from the last step to the first: none removes repeats before the shuffle.
+    plan = _plan(found)
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange"):].split("== Initial")[0]
+    assert distinct_rows(crop, ["year"], 20_000_000).rdd.getNumPartitions() == 21
