@@ -3,6 +3,8 @@
 import os
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from sheaf.plans.fact import fact_observations, merge_delivery
 from sheaf.plans.refresh import StopAfter, file_inputs, refresh_star_schema
@@ -119,6 +121,17 @@ def test_staged_crop_rows_stay_in_the_task_that_loads_them(spark, tmp_dir):
     assert sorted(sorted(map(repr, f)) for f in files) == sorted(sorted(map(repr, p)) for p in parts if p)
 
 
+def test_folders_are_written_at_once_without_sorting(spark, tmp_dir):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    allowed = F.udf(lambda _: TaskContext.get().getLocalProperty(setting))
+    rows = spark.range(60).select("id", (F.col("id") % 6).alias("part"), allowed("id").alias("open"))
+    write_csv(rows, f"{tmp_dir}/t", partition_by=["part"])
+    found = spark.read.csv(f"{tmp_dir}/t", header=True, inferSchema=True).collect()
+    assert {(r.id, r.part) for r in found} == {(i, i % 6) for i in range(60)} and len(found) == 60
+    assert all(r.open >= 6 for r in found) and spark.conf.get(setting) == before
+
+
 def test_merged_delivery_keeps_known_keys(spark, tmp_dir):
     warehouse = Warehouse(spark, f"{tmp_dir}/wh")
     temperature = spark.createDataFrame([(7, 1961)], "temperature_id BIGINT, year INT")
