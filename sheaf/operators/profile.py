@@ -111,9 +111,20 @@ def compare_releases(old: DataFrame, new: DataFrame, key: Sequence[str], value:
     )
 
 
+_LOW_BITS = (1 << 21) - 1
+
+
 def rows_fingerprint(df: DataFrame) -> str:
     """A text that is the same for the same rows, repeats included, in any order and partitioning."""
     values = [v for c in df.columns for v in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
-    # Sums of hashes don't depend on the order; each is kept whole.
-    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38,0)")).alias(f"s{seed}") for seed in (1, 2)]
-    return ":".join(str(x) for x in df.agg(F.count(F.lit(1)), *sums).first())
+    hashes = df.select(*[F.xxhash64(F.lit(seed), *values).alias(f"h{seed}") for seed in (1, 2)])
+    # Sums of hashes don't depend on the order.  Each is summed in three parts of its bits, whose sums fit into 64.
+    sums = [
+        F.sum(part)
+        for h in hashes.columns
+        for part in (F.shiftright(h, 42), F.shiftright(h, 21).bitwiseAND(_LOW_BITS), F.col(h).bitwiseAND(_LOW_BITS))
+    ]
+    n, *parts = hashes.agg(F.count(F.lit(1)), *sums).first()
+    if not n:
+        return "0:None:None"
+    return ":".join(str(x) for x in (n, *[(a << 42) + (b << 21) + c for a, b, c in (parts[:3], parts[3:])]))

@@ -228,7 +228,8 @@ def refresh_star_schema(
         if stop_after == "dimensions":
             raise StopAfter("dimensions")
 
-        fact = crop_fact(
+        # Numbering the fact's rows stores them, so it isn't begun for a table that stays.
+        fact = None if "crop_production" in reused else crop_fact(
             staged["stage_crop_production"], dims["temperature"], dims["agri_chem_prod_index"],
             params.area,
         )

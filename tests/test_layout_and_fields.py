@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheaf.operators.profile import rows_fingerprint
-from sheaf.plans import jobs
+from sheaf.plans import jobs, refresh
 from sheaf.plans.refresh import refresh_star_schema
 from sheaf.sources.json_fields import infer_fields, read_with_fields
 from sheaf.tables.layout import bucket_count, search_report, write_clustered
@@ -56,7 +56,7 @@ def test_fields_of_json_lines(spark):
             infer_fields(spark.createDataFrame([(bad,)], "line string")).collect()
 
 
-def test_unchanged_sources_write_nothing(spark, data_dir, tmp_dir):
+def test_unchanged_sources_write_nothing(spark, data_dir, tmp_dir, monkeypatch):
     raw = jobs.raw_inputs(spark, f"{data_dir}/sf0.001")
     warehouse = Warehouse(spark, tmp_dir)
     report = refresh_star_schema(spark, warehouse, raw, only_changed=True).collect()
@@ -64,6 +64,9 @@ def test_unchanged_sources_write_nothing(spark, data_dir, tmp_dir):
     shuffled = replace(raw, crop_rows=raw.crop_rows.repartition(5), flag_lines=raw.flag_lines.orderBy(F.rand(1)))
     assert refresh_star_schema(spark, warehouse, shuffled, only_changed=True).collect() == report
     assert warehouse.published() == before
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "crop_fact", None)  # Not even begun.
+        assert refresh_star_schema(spark, warehouse, raw, only_changed=True).collect() == report
     more = replace(raw, crop_rows=raw.crop_rows.unionByName(raw.crop_rows.limit(1)))
     refresh_star_schema(spark, warehouse, more, only_changed=True)
     changed = {name for name, path in warehouse.published().items() if path != before[name]}
