@@ -7,6 +7,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheaf.operators.aggregates import distinct_rows
 from sheaf.operators.joins import lookup_join
 from sheaf.operators.keys import with_ordered_ids
 from sheaf.schema import CROP_PRODUCTION
@@ -47,7 +48,7 @@ def fact_observations(
     temp_keys = temperature.select("year", "temperature_id")
     chem_keys = chem_index.select("year", F.col("production_id").alias("chem_production_id"))
     joined = lookup_join(lookup_join(rows, chem_keys, "year"), temp_keys, "year")
-    return joined.select(*_DISTINCT).distinct()
+    return distinct_rows(joined.select(*_DISTINCT), ["item_code", "element_code", "year"])
 
 
 def crop_fact(
@@ -65,7 +66,7 @@ def crop_fact(
     ``FACT_ORDER``, and ``note`` is dropped, so rows that differ only in
     ``note`` both stay.  The yearly dimensions are replicated after a size
     check, so fact rows never move for the lookups; the only shuffles are the
-    ``distinct`` (with map-side combining) and the sort of the numbering.
+    ``distinct`` and the sort of the numbering.
 
     With ``with_ids=False`` the rows are the same but ``crop_production_id``
     is not computed: analyses that never read the key skip the global sort.
@@ -104,7 +105,7 @@ def all_areas_fact(
     chem_keys = chem_index.select("year", F.col("production_id").alias("chem_production_id"))
     with_country = lookup_join(crop, countries, "area_code")
     joined = lookup_join(lookup_join(with_country, temp_keys, ["country", "year"]), chem_keys, "year")
-    distinct = joined.select(*ALL_AREAS_ORDER).distinct()
+    distinct = distinct_rows(joined.select(*ALL_AREAS_ORDER), ["area_code", "item_code", "element_code", "year"])
     keyed = with_ordered_ids(distinct, "crop_production_id", ALL_AREAS_ORDER)
     return keyed.select(
         "crop_production_id", "area_code", "item_code", "element_code", "year", "value", "flag_code",

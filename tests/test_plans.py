@@ -2,6 +2,9 @@
 
 from sheaf.operators.aggregates import distinct_rows
 from sheaf.plans import jobs
+from sheaf.plans.fact import fact_observations
+from sheaf.schema import CROP_OBSERVATIONS
+from tests import fixture
 
 
 def _plan(df) -> str:
@@ -67,3 +70,12 @@ def test_repeats_are_removed_after_rows_are_dealt_out(spark, data_dir):
     plan = _plan(found)
     assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange"):].split("== Initial")[0]
     assert distinct_rows(crop, ["year"], 20_000_000).rdd.getNumPartitions() == 21
+
+
+def test_fact_rows_are_dealt_out_before_repeats_are_removed(spark):
+    crop = spark.createDataFrame(fixture.CROP, CROP_OBSERVATIONS)
+    temperature = spark.createDataFrame([(7, 1961)], "temperature_id BIGINT, year INT")
+    index = spark.createDataFrame([(5, 1962)], "production_id BIGINT, year INT")
+    plan = _plan(fact_observations(crop.union(crop), temperature, index, "United States of America"))
+    dealt = plan.index("Exchange hashpartitioning(item_code")
+    assert "HashAggregate" in plan[:dealt] and "keys=[item_code" not in plan[dealt:].split("== Initial")[0]
