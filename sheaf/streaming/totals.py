@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from sheaf.session import path_exists
 
 _SEEN = "_fp1 long, _fp2 long, batch_id long, year int"
+#: Files, at most, that a batch adds to the rows seen of one year.
+_FILES_PER_YEAR = 4
 
 
 def with_fingerprint(df: DataFrame) -> DataFrame:
@@ -37,7 +39,9 @@ def with_fingerprint(df: DataFrame) -> DataFrame:
 def _add_batch(rows: DataFrame, batch_id: int, sink: str) -> None:
     """Store the rows of a batch that no earlier batch had, and what they add to the totals."""
     spark = rows.sparkSession
-    fresh = with_fingerprint(rows).dropDuplicates(["_fp1", "_fp2"]).persist()
+    # Without the text columns a task needs little memory to find repeats, and no sort.
+    marked = with_fingerprint(rows).select("_fp1", "_fp2", "area_code", "year", "value")
+    fresh = marked.dropDuplicates(["_fp1", "_fp2"]).persist()
     try:
         # Bounded by the calendar.
         years = [r["year"] for r in fresh.select("year").distinct().collect()]
@@ -50,7 +54,8 @@ def _add_batch(rows: DataFrame, batch_id: int, sink: str) -> None:
             new = fresh.join(seen.select("_fp1", "_fp2"), ["_fp1", "_fp2"], "left_anti")
         changes = new.groupBy("area_code", "year").agg(F.sum("value").alias("added"))
         changes.write.mode("overwrite").parquet(f"{sink}/changes/batch_id={batch_id}")
-        marks = new.select("_fp1", "_fp2", "year")
+        # Else every task would write a file for every year.
+        marks = new.select("_fp1", "_fp2", "year").repartition("year", F.pmod("_fp1", F.lit(_FILES_PER_YEAR)))
         marks.write.mode("overwrite").partitionBy("year").parquet(f"{sink}/seen/batch_id={batch_id}")
     finally:
         fresh.unpersist()

@@ -41,3 +41,13 @@ def test_totals_ignore_repeats_of_any_batch(spark, tmp_dir):
         yearly_totals_stream(stream, sink, checkpoint).awaitTermination()
     found = {(r.area_code, r.year): r.total for r in read_yearly_totals(spark, sink).collect()}
     assert found == {(1, 2000): 10.0, (1, 2001): 4.0, (1, 1999): 2.0, (2, 2000): 1.0}
+
+
+def test_rows_seen_of_a_year_stay_in_few_files(spark, tmp_dir):
+    rows = spark.range(2000).selectExpr("1 AS area_code", "2000 AS year", "51 AS element_code", "double(id) AS value")
+    rows.write.parquet(f"{tmp_dir}/in")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_dir}/in")
+    yearly_totals_stream(stream, f"{tmp_dir}/totals", f"{tmp_dir}/checkpoint").awaitTermination()
+    assert read_yearly_totals(spark, f"{tmp_dir}/totals").collect() == [(1, 2000, 1999000.0)]
+    seen = spark.read.parquet(f"{tmp_dir}/totals/seen")
+    assert seen.count() == 2000 and len(seen.inputFiles()) <= 4
