@@ -34,10 +34,16 @@ def change_from_previous(
     )
 
 
-#: A task that removes repeats holds about so many rows.
+#: A task that sorts rows or removes repeats holds about so many.
 _ROWS_PER_TASK = 1_000_000
 
 
+def more_tasks(df: DataFrame, n_rows: int) -> list[int]:
+    """How many tasks ``n_rows`` need, if more than ``spark.sql.shuffle.partitions``; else nothing."""
+    needed = n_rows // _ROWS_PER_TASK + 1
+    return [needed] if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+
+
 def distinct_rows(df: DataFrame, by: Sequence[str], n_rows: int = 0) -> DataFrame:
     """``df`` without exact repeats, NULLs equal; ``by`` names filled columns with many values.
 
@@ -45,10 +51,7 @@ def distinct_rows(df: DataFrame, by: Sequence[str], n_rows: int = 0) -> DataFram
     that reads the rows would else keep nearly all of them in memory.  Where more than
     ``spark.sql.shuffle.partitions`` tasks are needed for ``n_rows``, there are more.
     """
-    needed = n_rows // _ROWS_PER_TASK + 1
-    enough = needed <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = df.repartition(*by) if enough else df.repartition(needed, *by)
-    return dealt.distinct()
+    return df.repartition(*more_tasks(df, n_rows), *by).distinct()
 
 
 def top_k(

@@ -10,7 +10,7 @@ from sheaf.operators.profile import rows_fingerprint
 from sheaf.plans import jobs, refresh
 from sheaf.plans.refresh import refresh_star_schema
 from sheaf.sources.json_fields import infer_fields, read_with_fields
-from sheaf.tables.layout import bucket_count, search_report, write_clustered
+from sheaf.tables.layout import bucket_count, search_report, write_clustered, write_sorted
 from sheaf.tables.warehouse import Warehouse
 
 
@@ -36,6 +36,18 @@ def test_either_search_reads_a_part_of_a_clustered_table(spark, tmp_dir):
         assert sum(own) / len(own) < 40_000 / 3
 
 
+def test_a_large_table_is_sorted_by_more_tasks(spark, tmp_dir):
+    rows = spark.range(3000).selectExpr("int(id % 50) AS year", "id")
+    write_sorted(rows, f"{tmp_dir}/t", ["year"], split_by=["id"], n_rows=20_000_000)
+    stored = spark.read.parquet(f"{tmp_dir}/t")
+    assert rows_fingerprint(stored) == rows_fingerprint(rows)
+    spans = stored.groupBy(F.col("_metadata.file_path")).agg(F.min("year").alias("low"), F.max("year").alias("high"))
+    spans = sorted((r.low, r.high) for r in spans.collect())
+    # The session shuffles to 8 tasks unless more are needed.
+    assert len(spans) > 8
+    assert all(high <= low for (_, high), (low, _) in zip(spans, spans[1:]))
+
+
 def test_fields_of_json_lines(spark):
     records = [
         {"id": 1, "n": 2, "list": [[1, "x"], []], "o": {"p": True}, "mixed": 1, "none": None},
