@@ -114,5 +114,20 @@ def test_phrases(spark, least, top):
     assert sorted(tuple(r) for r in found.collect()) == counted(rows, least, top)
 
 
+def test_phrases_to_grow_are_sought_once_a_round(spark, monkeypatch):
+    calls = Counter()
+
+    def counting(name):
+        real = getattr(phrases, name)
+        monkeypatch.setattr(phrases, name, lambda *given: calls.update([name]) or real(*given))
+
+    counting("_scored")
+    counting("_to_grow")
+    rows = [("en", " ".join(RNG.choices(VOCABULARY[:12], k=40))) for _ in range(60)]
+    found = phrases.collocations(spark.createDataFrame(rows, "lang string, text string"), least=2, top=3)
+    assert sorted(tuple(r) for r in found.collect()) == counted(rows, 2, 3)
+    assert calls["_to_grow"] == calls["_scored"] > 1
+
+
 def test_phrases_of_an_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
