@@ -142,6 +142,16 @@ def test_bpe_equals_the_library(spark, given):
         assert r.back == library.decode(expected, skip_special_tokens=False)
 
 
+def test_encoding_and_decoding_share_a_worker(spark, docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    own = bpe.vocabulary(spark, path)
+    both = docs.select("text", bpe.encode_and_decode(F.col("text"), own).alias("r"))
+    for r in both.collect():
+        assert r.r.ids == b"".join(own.encode([r.text or ""])) and r.r.text == own.decode(r.r.ids)
+    plan = jobs.encode_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_components(spark):
     rng = np.random.default_rng(3)
     pairs = [(int(a), int(b)) for a, b in rng.integers(0, 300, (200, 2))] + [(i, i + 1) for i in range(400, 440)]
