@@ -66,11 +66,11 @@ def item_dim(crop: DataFrame) -> DataFrame:
 
 def element_dim(crop: DataFrame) -> DataFrame:
     """Distinct ``(element_code, element_name)`` with the unit when exactly one non-NULL unit occurs."""
-    grouped = crop.groupBy("element_code", F.col("element").alias("element_name")).agg(
-        F.min("unit").alias("_lo"), F.max("unit").alias("_hi")
-    )
+    # Few rows are distinct.  To find the largest text among all crop rows, Spark would sort them.
+    units = crop.select("element_code", F.col("element").alias("element_name"), "unit").distinct()
+    grouped = units.groupBy("element_code", "element_name").agg(F.count("unit").alias("_n"), F.max("unit").alias("_unit"))
     return grouped.select(
-        "element_code", "element_name", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("unit")
+        "element_code", "element_name", F.when(F.col("_n") == 1, F.col("_unit")).alias("unit")
     ).select(*ELEMENT.columns)
 
 

@@ -2,6 +2,7 @@
 
 from sheaf.operators.aggregates import distinct_rows
 from sheaf.plans import jobs
+from sheaf.plans.dimensions import element_dim
 from sheaf.plans.fact import fact_observations
 from sheaf.schema import CROP_OBSERVATIONS
 from tests import fixture
@@ -31,6 +32,14 @@ def test_duplicate_report_moves_rows_once(spark, data_dir):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_units_of_elements_are_found_without_sorting_crop_rows(spark):
+    rows = [(51, "Production", "t"), (51, "Production", None), (31, "Area", "ha"), (31, "Area", "acre")]
+    elements = element_dim(spark.createDataFrame(rows, "element_code int, element string, unit string"))
+    lowest = [line for line in _plan(elements).splitlines() if "Aggregate" in line][-1]
+    assert "HashAggregate" in lowest
+    assert sorted(tuple(r) for r in elements.collect()) == [(31, "Area", None), (51, "Production", "t")]
+
+
 def test_denormalized_view_replicates_dimensions(spark, data_dir):
     from sheaf.plans import analytics
     from sheaf.plans.dimensions import element_dim, flag_dim, item_dim
