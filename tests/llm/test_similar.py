@@ -80,6 +80,23 @@ def test_words_of_very_long_texts():
     assert words.piece[-1] == words.piece[-2] + 1 and words.piece[1] == words.piece[-2]
 
 
+def test_members_of_overlapping_crowds_are_compared_with_one_model(spark, monkeypatch):
+    compared, real = [], minhash._with_texts
+
+    def counting(pairs, docs):
+        if "group" in pairs.columns:
+            compared.append((pairs.count(), pairs.select("a").distinct().count()))
+        return real(pairs, docs)
+
+    monkeypatch.setattr(minhash, "_with_texts", counting)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(f"v{n}" if i in (n % 30, 30 + n % 29) else w for i, w in enumerate(words)) for n in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert minhash.near_duplicates(docs, percent=85, crowd=4).where("kept").count() == len(texts)
+    [(pairs, members)] = compared
+    assert members > 60 and pairs < 1.5 * members
+
+
 def counted(rows, least, top):
     """Phrases by counting all of them."""
     counts, totals, out = {}, Counter(), []
