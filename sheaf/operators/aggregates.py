@@ -39,17 +39,23 @@ _ROWS_PER_TASK = 1_000_000
 
 
 def more_tasks(df: DataFrame, n_rows: int) -> list[int]:
-    """How many tasks ``n_rows`` need, if more than ``spark.sql.shuffle.partitions``; else nothing."""
+    """How many tasks ``n_rows`` need, if more than Spark is sure to use; else nothing.
+
+    Adaptive execution joins small shuffle blocks, as measured after compression, until about
+    one task a core is left.  Rows that compress well would then fill a task's memory.
+    """
     needed = n_rows // _ROWS_PER_TASK + 1
-    return [needed] if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    spark = df.sparkSession
+    least = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return [needed] if needed > least else []
 
 
 def distinct_rows(df: DataFrame, by: Sequence[str], n_rows: int = 0) -> DataFrame:
     """``df`` without exact repeats, NULLs equal; ``by`` names filled columns with many values.
 
     Rows are dealt out before repeats are looked for, not after: with few repeats, each task
-    that reads the rows would else keep nearly all of them in memory.  Where more than
-    ``spark.sql.shuffle.partitions`` tasks are needed for ``n_rows``, there are more.
+    that reads the rows would else keep nearly all of them in memory.  With ``n_rows``, the
+    number of tasks grows with the rows, so that the memory of each does not.
     """
     return df.repartition(*more_tasks(df, n_rows), *by).distinct()
 

@@ -48,7 +48,8 @@ def fact_observations(
     temp_keys = temperature.select("year", "temperature_id")
     chem_keys = chem_index.select("year", F.col("production_id").alias("chem_production_id"))
     joined = lookup_join(lookup_join(rows, chem_keys, "year"), temp_keys, "year")
-    return distinct_rows(joined.select(*_DISTINCT), ["item_code", "element_code", "year"])
+    # Counting reads one column of the rows.
+    return distinct_rows(joined.select(*_DISTINCT), ["item_code", "element_code", "year"], rows.count())
 
 
 def crop_fact(
@@ -105,7 +106,8 @@ def all_areas_fact(
     chem_keys = chem_index.select("year", F.col("production_id").alias("chem_production_id"))
     with_country = lookup_join(crop, countries, "area_code")
     joined = lookup_join(lookup_join(with_country, temp_keys, ["country", "year"]), chem_keys, "year")
-    distinct = distinct_rows(joined.select(*ALL_AREAS_ORDER), ["area_code", "item_code", "element_code", "year"])
+    observation = ["area_code", "item_code", "element_code", "year"]
+    distinct = distinct_rows(joined.select(*ALL_AREAS_ORDER), observation, crop.count())
     keyed = with_ordered_ids(distinct, "crop_production_id", ALL_AREAS_ORDER)
     return keyed.select(
         "crop_production_id", "area_code", "item_code", "element_code", "year", "value", "flag_code",

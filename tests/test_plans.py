@@ -1,5 +1,6 @@
 """Physical plans: replicated dimensions, pushed filters, no Python in the hot path."""
 
+from sheaf.operators import aggregates
 from sheaf.operators.aggregates import distinct_rows
 from sheaf.plans import jobs
 from sheaf.plans.dimensions import element_dim
@@ -88,3 +89,14 @@ def test_fact_rows_are_dealt_out_before_repeats_are_removed(spark):
     plan = _plan(fact_observations(crop.union(crop), temperature, index, "United States of America"))
     dealt = plan.index("Exchange hashpartitioning(item_code")
     assert "HashAggregate" in plan[:dealt] and "keys=[item_code" not in plan[dealt:].split("== Initial")[0]
+
+
+def test_repeats_of_many_fact_rows_are_removed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(aggregates, "_ROWS_PER_TASK", 10)
+    crop = spark.createDataFrame(fixture.CROP[:1], CROP_OBSERVATIONS).drop("item_code")
+    crop = crop.crossJoin(spark.range(995).selectExpr("CAST(id AS INT) AS item_code"))
+    temperature = spark.createDataFrame([(7, 1961)], "temperature_id BIGINT, year INT")
+    index = spark.createDataFrame([(5, 1962)], "production_id BIGINT, year INT")
+    found = fact_observations(crop.union(crop), temperature, index, crop.first()["area"])
+    assert found.count() == 995
+    assert found.rdd.getNumPartitions() == 200
